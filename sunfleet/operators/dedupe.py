@@ -24,7 +24,8 @@ def best_per_key(
     fall to the values themselves, so the result never depends on input
     order or partitioning.
     """
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])
+    carried = [c for c in values if c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carried])
     pick = F.max(packed) if newest else F.min(packed)
     return df.groupBy(*keys).agg(pick.alias("_best")).select(
         *keys, *[F.col(f"_best.{c}").alias(c) for c in values]
