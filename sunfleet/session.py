@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under the shared checkpoint folder.
+
+    Jobs that write a table and read it back (round trips, stream sinks,
+    saved models) put it here, so every executor can reach it.
+    """
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ from sunfleet.functions.numeric import finite_or_null
 from sunfleet.functions.parsing import decimal_or_null
 from sunfleet.functions.timecols import ntz_from_millis
 from sunfleet.schemas import MEASURES, RECORD_KEYS, RECORD_TIME_KEY
+from sunfleet.sources.tables import spread_for_cpu
 
 # Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31: the range
 # a wall-clock timestamp can hold.
@@ -70,8 +71,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def valid_message_rows(messages: DataFrame) -> DataFrame:
     """Valid messages only: site_id, batch_id, received_at, ts, measures."""
+    spread = spread_for_cpu(messages.select("site_id", "batch_id", "received_at", "body"), "batch_id")
     return (
-        parse_messages(messages.select("site_id", "batch_id", "received_at", "body"))
+        parse_messages(spread)
         .where(F.col("reason").isNull())
         .select("site_id", "batch_id", "received_at", "ts", *MEASURES)
     )

@@ -2,8 +2,8 @@
 
 A page's readings sit in the first ``<table id="tb">``.  Extraction runs as
 JVM-side regular expressions and higher-order array functions, so pages are
-parsed inside whole-stage code generation with no Python round trip; each
-page is handled by the task that scans it, with no shuffle.
+parsed in the JVM with no Python round trip; each page is handled by the
+task that scans it (small scans are first spread over all cores).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sunfleet.functions.parsing import clean_cell_text, page_number, page_timestamp
 from sunfleet.schemas import MEASURES, PAGE_CELLS
+from sunfleet.sources.tables import spread_for_cpu
 
 # Opening tag of a table whose id attribute is exactly "tb".
 TB_OPEN = r"<table\s(?:[^>]*\s)?id\s*=\s*(?:\"tb\"|'tb'|tb(?=[\s/>]))[^>]*>"
@@ -78,7 +79,9 @@ def explode_rows(tabled: DataFrame) -> DataFrame:
     skipped first row is number 1 and data starts at 2.
     """
     keep = [c for c in tabled.columns if c not in ("rows", "has_table")]
-    return tabled.select(*keep, F.posexplode("rows").alias("pos", "cells")).where(
+    # The outer form keeps Spark from inferring a "rows is not empty" filter,
+    # which would evaluate the whole HTML extraction a second and third time.
+    return tabled.select(*keep, F.posexplode_outer("rows").alias("pos", "cells")).where(
         F.col("pos") > 0
     ).select(*keep, (F.col("pos") + 1).cast("int").alias("row_no"), "cells")
 
@@ -106,4 +109,4 @@ def parsed_page_rows(pages: DataFrame) -> DataFrame:
     usable = pages.where(F.col("http_status") == 200).select(
         "page_id", "site_id", "day", "fetched_at", "html"
     )
-    return typed_cells(explode_rows(table_rows(usable)))
+    return typed_cells(explode_rows(table_rows(spread_for_cpu(usable, "page_id"))))

@@ -24,3 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
+    """Spread a CPU-heavy input over every core when its scan has too few splits.
+
+    A small table stored as one Parquet row group is scanned by one task,
+    which would then parse every page or message alone.  When the scan has
+    fewer partitions than the cluster has cores, rows are hash-spread on
+    ``key``; a large table already has many splits and is left as it is, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
