@@ -20,6 +20,16 @@ from sunfleet.schemas import MEASURES, READING_COLUMNS
 from sunfleet.sources import pages as page_source
 from sunfleet.sources.tables import read_table
 
+# Reference SQL (DuckDB) for the page manifest.
+PAGE_MANIFEST_SQL = """
+SELECT run_id, site_id, day, replace(url_template, '%s', strftime(day, '%Y%m%d')) AS url
+FROM (
+  SELECT r.run_id, r.site_id, s.url_template,
+         CAST(unnest(generate_series(r.as_of - r.days_back, r.as_of, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM scrape_runs r JOIN plant_sites s ON s.site_id = r.site_id AND s.url_template IS NOT NULL
+)
+"""
+
 
 def page_manifest(spark: SparkSession, root: str) -> DataFrame:
     """``(run_id, site_id, day, url)`` for every day each scrape run must fetch."""

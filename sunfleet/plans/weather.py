@@ -34,6 +34,26 @@ ZERO_KELVIN_C = 273.15
 CLEAR_FLOOR = 0.35
 CLEAR_SPAN = 0.65
 
+# Reference SQL (DuckDB) for site weather: latest issue per cell and valid
+# time, moved to each plant's wall clock.  NaN is matched by its text, since
+# DuckDB's isnan misses some NaN bit patterns that Parquet files carry.
+SITE_WEATHER_SQL = """
+WITH latest AS (
+  SELECT * FROM weather_grid
+  QUALIFY row_number() OVER (PARTITION BY cell_lat, cell_lon, ts_utc ORDER BY issued_at DESC) = 1
+), plants AS (
+  SELECT site_id, tz, CAST(round(lat * 2) AS INTEGER) AS cell_lat, CAST(round(lon * 2) AS INTEGER) AS cell_lon
+  FROM plant_sites WHERE lat IS NOT NULL AND lon IS NOT NULL
+)
+SELECT p.site_id,
+       timezone(p.tz, w.ts_utc) AS ts,
+       (CASE WHEN lower(CAST(w.temp_k AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE w.temp_k END) - 273.15 AS temp_air_c,
+       sqrt((CASE WHEN lower(CAST(w.wind_u AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE w.wind_u END) ^ 2 + (CASE WHEN lower(CAST(w.wind_v AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE w.wind_v END) ^ 2) AS wind_ms,
+       w.cloud_pct,
+       (CASE WHEN lower(CAST(w.ghi_clear AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE w.ghi_clear END) * (0.35 + 0.65 * (1 - (CASE WHEN lower(CAST(w.cloud_pct AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE w.cloud_pct END) / 100)) AS ghi
+FROM latest w JOIN plants p USING (cell_lat, cell_lon)
+"""
+
 
 def weather_load(spark: SparkSession, root: str) -> DataFrame:
     """The gridded feed with its declared schema, every issue kept once.
