@@ -187,7 +187,12 @@ def stream_performance(spark: SparkSession, root: str) -> DataFrame:
             spark.read.parquet(f"{stage}/accepted").schema
         )
         .parquet(f"{stage}/accepted")
-        .select("site_id", ntz_from_micros(F.unix_micros("event_time")).alias("ts"), "power_w")
+        .select(
+            "site_id",
+            ntz_from_micros(F.unix_micros("event_time")).alias("ts"),
+            # Accepted readings are zero-filled like the readings table.
+            F.coalesce(F.col("power_w"), F.lit(0.0)).alias("power_w"),
+        )
     )
     _await(run_performance_stream(spark, accepted, root, stage, COMPLETE_TRIGGER))
     done = spark.read.parquet(f"{stage}/comparison").drop("offset", "batch")

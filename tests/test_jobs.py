@@ -261,3 +261,19 @@ def test_stream_keeps_first_arrivals(spark, small):
     streamed = streams.stream_readings(spark, small)
     batch = readings.first_arrival_readings(spark, small)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_performance_emits_closed_buckets(spark, small):
+    rows = readings.first_arrival_readings(spark, small)
+    buckets = performance.plant_buckets(spark, small, rows).select(
+        "site_id", "ts", "n_readings", F.col("power_w").alias("actual_w")
+    )
+    expected = performance.expected_from_simulator(spark, small).select("site_id", "ts", "expected_w")
+    newest = rows.agg(F.max("ts")).first()[0]
+    closed = performance.classify(buckets.join(expected, ["site_id", "ts"])).where(
+        F.col("ts") + F.expr("INTERVAL 3 HOURS") + F.expr("INTERVAL 3 DAYS") <= F.lit(newest)
+    )
+    cols = ["site_id", "ts", "n_readings", "actual_w", "expected_w", "performance_factor", "performance_class"]
+    streamed = streams.stream_performance(spark, small).select(*cols)
+    want = closed.select(*cols)
+    assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
