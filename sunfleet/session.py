@@ -34,12 +34,14 @@ def build_session(master: str = "local[*]", app: str = "sunfleet", conf: dict |
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach; it is used as given.
-    Only when the setting is absent (a local run) is a private temporary
-    folder created and set.
+    A cluster names a folder every executor can reach; it is used as given,
+    and a cluster session without it is an error.  Only a local session
+    without the setting gets a private temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="sunfleet-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
