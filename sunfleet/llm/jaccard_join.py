@@ -295,7 +295,9 @@ def find_similar(docs: DataFrame, words: int = 5, percent: int = 80, block: int
         .agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"), F.first("rare").alias("rare"))
     )
     clusters = connected_components(candidate_links(sets)).withColumnRenamed("component", "cluster")
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    # Joined in one way at every size: the clusters grow with the corpus, so they
+    # are never broadcast.
+    texts = docs.select(F.col("doc_id").alias("node"), "text").hint("merge")
     links, complete = _link_clusters(texts.join(clusters, "node"), words, percent, block)
     links = links.select("node", F.col("other").alias("component")) if complete else (
         connected_components(links.select("node", "other"))
