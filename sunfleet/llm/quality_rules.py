@@ -39,6 +39,10 @@ _NAMES = [field.split()[0] for field in MEASURES.split(",")]
 BANDS = {"chars_per_token": (4.0, 12.0, 0.01), "byte_share": (1e9, 6.0, 0.02), "token_entropy": (6.0, 12.0, 0.02)}
 MIN_DOCUMENTS = 30
 
+# More than there are language codes; keeps the table of bands small enough to
+# send to every task whatever the language column holds.
+MAX_LANGUAGES = 10_000
+
 
 class Fertility:
     """Pieces of a sentencepiece vocabulary, remembered by word."""
@@ -122,11 +126,12 @@ def fertility_bands(measured: DataFrame) -> DataFrame:
 
     A range is the median and a multiple of the spread, which is taken from the
     quartiles so that the rejected texts themselves hardly widen it.  Languages
-    with fewer than ``MIN_DOCUMENTS`` usable documents have no bands.
+    with fewer than ``MIN_DOCUMENTS`` usable documents have no bands, and so accept all.
     """
     usable = measured.where(~F.col("base_failed")).groupBy("lang")
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in BANDS]
     bands = usable.agg(F.count(F.lit(1)).alias("n"), *quartiles).where(F.col("n") >= MIN_DOCUMENTS)
+    bands = bands.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
     ends = []
     for name, (below, above, least) in BANDS.items():
         spread = F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.349, F.lit(least))
@@ -153,7 +158,7 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, carry: list[str] | No
         measures(vocabulary_path)("text").alias("m"),
     ).select("document", "lang", "m.*", failed.alias("base_failed"))
     measured = stored(measured, "quality-measures")
-    bands = fertility_bands(measured)
+    bands = F.broadcast(fertility_bands(measured))
     inside = F.lit(True)
     for name in BANDS:
         within = F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
