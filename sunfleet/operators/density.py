@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from sunfleet.operators.dims import broadcast_if_small
 
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 _VALUES_PER_CHUNK = 2048
@@ -85,7 +84,7 @@ def kde_grid(values: DataFrame, value_col: str, points: int = 1000) -> DataFrame
         (2 * rng / (points - 1)).alias("grid_step"),
     )
     counts = clean.groupBy("site_id", "v").agg(F.count(F.lit(1)).alias("c"))
-    work = counts.join(broadcast_if_small(params.select("site_id", "h", "grid_lo", "grid_step")), "site_id")
+    work = counts.join(params.select("site_id", "h", "grid_lo", "grid_step"), "site_id")
     partial = work.mapInPandas(_partial_sums(points), PARTIAL_SCHEMA)
     sums = partial.groupBy("site_id", "i").agg(F.sum("partial").alias("_sum"))
     return sums.join(params, "site_id").select(

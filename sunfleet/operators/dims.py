@@ -1,4 +1,4 @@
-"""Plant and equipment dimensions: size-checked broadcast and per-plant clocks."""
+"""Plant and equipment dimensions: per-plant clocks."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from pyspark.sql import functions as F
 
 from sunfleet.functions.timecols import utc_offset_seconds
 
-# Upper bound on rows of a dimension that is shipped whole to every task.
-# A fleet register of a million plants is a few tens of MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
-
-    The check is a bounded count (it stops reading past ``max_rows + 1``).
-    Above the bound the frame is returned unmarked and Spark plans a
-    shuffled join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def plant_clocks(sites: DataFrame) -> DataFrame:
     """``(site_id, offset_s, rated_w, feed)``: each plant's fixed UTC offset."""
     return sites.select(
@@ -32,7 +16,7 @@ def plant_clocks(sites: DataFrame) -> DataFrame:
 
 def with_plant_offset(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``offset_s`` (0 for plants missing from the register)."""
-    clocks = broadcast_if_small(plant_clocks(sites).select("site_id", "offset_s"))
+    clocks = plant_clocks(sites).select("site_id", "offset_s")
     return df.join(clocks, "site_id", "left").withColumn(
         "offset_s", F.coalesce(F.col("offset_s"), F.lit(0).cast("bigint"))
     )

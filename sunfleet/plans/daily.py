@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunfleet.functions.numeric import zero_if_missing
 from sunfleet.functions.timecols import hours_between, instant_to_wall
 from sunfleet.operators.dedupe import best_per_key
-from sunfleet.operators.dims import broadcast_if_small, with_plant_offset
+from sunfleet.operators.dims import with_plant_offset
 from sunfleet.plans.performance import underperforming_intervals, weather_buckets
 from sunfleet.plans.readings import fleet_readings
 from sunfleet.plans.weather import site_weather
@@ -42,7 +42,7 @@ def daily_cumulative_energy(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_energy(spark: SparkSession, root: str) -> DataFrame:
     """Daily generation, use, net export, peak power and specific yield per plant."""
-    rated = broadcast_if_small(read_table(spark, root, "plant_sites").select("site_id", "rated_w"))
+    rated = read_table(spark, root, "plant_sites").select("site_id", "rated_w")
     days = fleet_readings(spark, root).groupBy("site_id", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.max("energy_kwh").alias("energy_kwh"),
@@ -153,10 +153,10 @@ def residual_anomalies(spark: SparkSession, root: str, k: float = 3.0) -> DataFr
             F.regr_slope("power_w", "ghi").alias("slope"),
             F.regr_intercept("power_w", "ghi").alias("intercept"),
             F.count(F.lit(1)).alias("_n"),
-            F.regr_sxx("power_w", "ghi").alias("_sxx"),
+            (F.min("ghi") < F.max("ghi")).alias("_varies"),
         )
-        .where((F.col("_n") >= 3) & (F.col("_sxx") > 0))
-        .drop("_n", "_sxx")
+        .where((F.col("_n") >= 3) & F.col("_varies"))
+        .drop("_n", "_varies")
     )
     fitted = rows.join(fits, "site_id").withColumn("fitted_w", F.col("slope") * F.col("ghi") + F.col("intercept"))
     fitted = fitted.withColumn("residual", F.col("power_w") - F.col("fitted_w"))

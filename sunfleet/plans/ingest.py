@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunfleet.operators.dedupe import best_per_key
-from sunfleet.operators.dims import broadcast_if_small
 from sunfleet.plans.readings import fill_readings, page_readings
 from sunfleet.schemas import MEASURES, READING_COLUMNS
 from sunfleet.sources import pages as page_source
@@ -34,7 +33,7 @@ FROM (
 def page_manifest(spark: SparkSession, root: str) -> DataFrame:
     """``(run_id, site_id, day, url)`` for every day each scrape run must fetch."""
     runs = read_table(spark, root, "scrape_runs")
-    sites = broadcast_if_small(read_table(spark, root, "plant_sites").select("site_id", "url_template"))
+    sites = read_table(spark, root, "plant_sites").select("site_id", "url_template")
     return page_source.page_manifest(runs, sites)
 
 
@@ -78,7 +77,7 @@ def ingest_run(spark: SparkSession, root: str, as_of: _dt.date | str | None = No
     else:
         day = F.lit(_dt.date.fromisoformat(str(as_of)))
     todays = runs.where(F.col("as_of") == day)
-    sites = broadcast_if_small(read_table(spark, root, "plant_sites").select("site_id", "url_template"))
+    sites = read_table(spark, root, "plant_sites").select("site_id", "url_template")
     manifest = page_source.page_manifest(todays, sites).select("run_id", "day")
     pages = read_table(spark, root, "daily_pages").join(manifest, ["run_id", "day"], "left_semi")
     rows = page_source.parsed_page_rows(pages).where(F.col("ts").isNotNull())

@@ -3,8 +3,8 @@
 Training tables are cut from their lineage with ``checkpoint()`` (written to
 the shared checkpoint folder) before fitting, so the iterative tree learners
 never re-run page parsing and survive lost executors.  Fitted models are
-saved under the same folder.  Within one process a fit is reused by the
-jobs that report on it.
+saved under the same folder.  Every job fits anew, so a refresh always learns
+from the newest readings.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunfleet.functions.numeric import round_half_even
-from sunfleet.operators.dims import broadcast_if_small
 from sunfleet.plans.performance import class_codes, performance_report, weather_buckets
 from sunfleet.session import job_folder
 
@@ -29,8 +28,6 @@ HELD_OUT_NEWEST = 5
 # Resolution of the hash split: shares are exact to one millionth.
 _SPLIT_BUCKETS = 1_000_000
 
-_fits: dict = {}
-
 
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
@@ -66,29 +63,26 @@ def train_test_split(spark: SparkSession, root: str, test: float = TEST_SHARE, s
 
 
 def _energy_fit(spark: SparkSession, root: str):
-    key = ("energy", root)
-    if key not in _fits:
-        rows = (
-            model_features(spark, root)
-            .withColumn("is_test", is_test_row())
-            .withColumn("fv", array_to_vector("features"))
-            .checkpoint()
-        )
-        train = rows.where(~F.col("is_test"))
-        gbt = GBTRegressor(
-            featuresCol="fv",
-            labelCol="label",
-            lossType="squared",
-            maxIter=100,
-            maxDepth=6,
-            stepSize=0.3,
-            seed=42,
-        )
-        model = gbt.fit(train)
-        path = job_folder(spark, "energy-model")
-        model.write().overwrite().save(path)
-        _fits[key] = (GBTRegressionModel.load(path), rows)
-    return _fits[key]
+    rows = (
+        model_features(spark, root)
+        .withColumn("is_test", is_test_row())
+        .withColumn("fv", array_to_vector("features"))
+        .checkpoint()
+    )
+    train = rows.where(~F.col("is_test"))
+    gbt = GBTRegressor(
+        featuresCol="fv",
+        labelCol="label",
+        lossType="squared",
+        maxIter=100,
+        maxDepth=6,
+        stepSize=0.3,
+        seed=42,
+    )
+    model = gbt.fit(train)
+    path = job_folder(spark, "energy-model")
+    model.write().overwrite().save(path)
+    return GBTRegressionModel.load(path), rows
 
 
 def energy_model_importances(spark: SparkSession, root: str) -> DataFrame:
@@ -123,31 +117,28 @@ def _ranked_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _class_fit(spark: SparkSession, root: str):
-    key = ("classes", root)
-    if key not in _fits:
-        codes = class_codes(spark, root).checkpoint()
-        report = _ranked_report(spark, root).checkpoint()
-        pool = (
-            report.where(F.col("rank") > HELD_OUT_NEWEST)
-            .join(broadcast_if_small(codes.select("performance_class", "code")), "performance_class")
-            .withColumn("label", F.col("code").cast("double"))
-            .withColumn("is_test", is_test_row())
-            .withColumn("fv", array_to_vector(F.array(*[F.col(c) for c in CLASS_FEATURES])))
-        )
-        forest = RandomForestClassifier(
-            featuresCol="fv",
-            labelCol="label",
-            numTrees=100,
-            maxDepth=4,
-            featureSubsetStrategy="sqrt",
-            seed=0,
-        )
-        model = forest.fit(pool.where(~F.col("is_test")))
-        path = job_folder(spark, "performance-forest")
-        model.write().overwrite().save(path)
-        codes.write.mode("overwrite").parquet(path + "-codes")
-        _fits[key] = (RandomForestClassificationModel.load(path), codes, report, pool)
-    return _fits[key]
+    codes = class_codes(spark, root).checkpoint()
+    report = _ranked_report(spark, root).checkpoint()
+    pool = (
+        report.where(F.col("rank") > HELD_OUT_NEWEST)
+        .join(codes.select("performance_class", "code"), "performance_class")
+        .withColumn("label", F.col("code").cast("double"))
+        .withColumn("is_test", is_test_row())
+        .withColumn("fv", array_to_vector(F.array(*[F.col(c) for c in CLASS_FEATURES])))
+    )
+    forest = RandomForestClassifier(
+        featuresCol="fv",
+        labelCol="label",
+        numTrees=100,
+        maxDepth=4,
+        featureSubsetStrategy="sqrt",
+        seed=0,
+    )
+    model = forest.fit(pool.where(~F.col("is_test")))
+    path = job_folder(spark, "performance-forest")
+    model.write().overwrite().save(path)
+    codes.write.mode("overwrite").parquet(path + "-codes")
+    return RandomForestClassificationModel.load(path), codes, report, pool
 
 
 def performance_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +161,7 @@ def score_latest_intervals(spark: SparkSession, root: str) -> DataFrame:
         "fv", array_to_vector(F.array(*[F.col(c) for c in CLASS_FEATURES]))
     )
     scored = model.transform(latest).withColumn("code", F.col("prediction").cast("int"))
-    names = broadcast_if_small(codes.select("code", F.col("performance_class").alias("predicted_class")))
+    names = codes.select("code", F.col("performance_class").alias("predicted_class"))
     return scored.join(names, "code", "left").select(
         "site_id",
         "ts",

@@ -15,7 +15,7 @@ from sunfleet.functions.numeric import round_half_even, zero_if_missing
 from sunfleet.functions.performance import UNDERPERFORMING, performance_class, performance_factor
 from sunfleet.functions.timecols import MICROS_PER_SECOND, ntz_from_micros, ntz_micros
 from sunfleet.operators.dedupe import best_per_key
-from sunfleet.operators.dims import broadcast_if_small, with_plant_offset
+from sunfleet.operators.dims import with_plant_offset
 from sunfleet.operators.resample import THREE_HOURS_S, bucket_means, densify, drop_last_buckets
 from sunfleet.operators.runs import consecutive_buckets
 from sunfleet.plans.readings import fleet_readings
@@ -184,7 +184,7 @@ def class_codes(spark: SparkSession, root: str) -> DataFrame:
 def plant_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard figures per plant over the joined three-hour means."""
     buckets = weather_buckets(spark, root)
-    rated = broadcast_if_small(read_table(spark, root, "plant_sites").select("site_id", "rated_w"))
+    rated = read_table(spark, root, "plant_sites").select("site_id", "rated_w")
     stats = buckets.groupBy("site_id").agg(
         (F.max("avg_power_w") / 1000).alias("max_avg_power_kw"),
         F.median("power_w").alias("_median_power_w"),

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunfleet.operators.dedupe import best_per_key
-from sunfleet.operators.dims import broadcast_if_small
 from sunfleet.schemas import MEASURES, READING_COLUMNS
 from sunfleet.sources.messages import message_rejects as _message_rejects
 from sunfleet.sources.messages import valid_message_rows
@@ -112,7 +111,7 @@ def first_arrival_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_readings_unfilled(spark: SparkSession, root: str) -> DataFrame:
     """One row per (site_id, ts) across both feeds, measures not yet zero-filled."""
-    feeds = broadcast_if_small(read_table(spark, root, "plant_sites").select("site_id", "feed"))
+    feeds = read_table(spark, root, "plant_sites").select("site_id", "feed")
     pages = page_rows(spark, root).select(
         "site_id",
         "ts",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sunfleet.functions.numeric import nan_to_null
 from sunfleet.functions.timecols import instant_to_wall, wall_to_instant
 from sunfleet.operators.dedupe import best_per_key
-from sunfleet.operators.dims import broadcast_if_small, plant_clocks
+from sunfleet.operators.dims import plant_clocks
 from sunfleet.sources.tables import read_table
 
 WEATHER_VALUES = ["temp_k", "wind_u", "wind_v", "cloud_pct", "ghi_clear"]
@@ -99,13 +99,13 @@ def derive_weather(temp_k: Column, wind_u: Column, wind_v: Column, cloud_pct: Co
 def _weather_for_cells(spark: SparkSession, root: str, cells: DataFrame) -> DataFrame:
     """Grid rows of the plants' cells only (semi-join on a broadcast cell list)."""
     grid = read_table(spark, root, "weather_grid")
-    wanted = broadcast_if_small(cells.select("cell_lat", "cell_lon").distinct())
+    wanted = cells.select("cell_lat", "cell_lon").distinct()
     return grid.join(wanted, ["cell_lat", "cell_lon"], "left_semi")
 
 
 def site_weather(spark: SparkSession, root: str) -> DataFrame:
     """Weather at each plant on its wall clock, latest issue per valid time."""
-    cells = broadcast_if_small(plant_cells(read_table(spark, root, "plant_sites")))
+    cells = plant_cells(read_table(spark, root, "plant_sites"))
     grid = _weather_for_cells(spark, root, cells)
     latest = best_per_key(grid, ["cell_lat", "cell_lon", "ts_utc"], ["issued_at"], WEATHER_VALUES)
     derived = derive_weather(*[F.col(c) for c in WEATHER_VALUES])
@@ -121,7 +121,7 @@ def plant_arrays(spark: SparkSession, root: str) -> DataFrame:
     sites = read_table(spark, root, "plant_sites").select(
         "site_id", "equipment_id", "modules_per_string", "strings"
     )
-    equipment = broadcast_if_small(read_table(spark, root, "equipment_specs"))
+    equipment = read_table(spark, root, "equipment_specs")
     return sites.join(equipment, "equipment_id").select(
         "site_id",
         (F.col("modules_per_string") * F.col("strings")).alias("modules"),
@@ -137,7 +137,7 @@ def plant_arrays(spark: SparkSession, root: str) -> DataFrame:
 
 def array_ac_power(weather: DataFrame, arrays: DataFrame) -> DataFrame:
     """Expected AC power of each weather row whose plant has known equipment."""
-    w = weather.join(broadcast_if_small(arrays), "site_id")
+    w = weather.join(arrays, "site_id")
     ghi = F.col("ghi")
     t_cell = (
         F.col("temp_air_c")
@@ -165,7 +165,7 @@ def power_forecast(spark: SparkSession, root: str, as_of: _dt.date | str = "2025
     day = _dt.date.fromisoformat(str(as_of))
     start = F.expr(f"TIMESTAMP_NTZ'{day.isoformat()} 00:00:00'")
     end = F.expr(f"TIMESTAMP_NTZ'{(day + _dt.timedelta(days=days)).isoformat()} 00:00:00'")
-    cells = broadcast_if_small(plant_cells(read_table(spark, root, "plant_sites")))
+    cells = plant_cells(read_table(spark, root, "plant_sites"))
     grid = _weather_for_cells(spark, root, cells)
     # Loose instant bounds (any UTC offset lies within ±1 day) that reach the
     # Parquet scan as pushed filters; the exact cut follows per plant.

@@ -16,10 +16,8 @@ from sunfleet.functions.timecols import ntz_from_millis
 from sunfleet.schemas import MEASURES, RECORD_KEYS, RECORD_TIME_KEY
 from sunfleet.sources.tables import spread_for_cpu
 
-# Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31: the range
-# a wall-clock timestamp can hold.
-MIN_MILLIS = -62135596800000
-MAX_MILLIS = 253402300799999
+# Epoch milliseconds that a timestamp, kept in microseconds, can hold.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -52,12 +50,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Invalid bodies are kept with ``reason`` 'bad_json' (not a complete JSON
     object) or 'bad_datetime' (Datetime missing or not a JSON integer).
     """
-    v = F.try_parse_json("body")
-    is_object = F.col("body").rlike(r"^\s*\{")
+    # A body with a key twice is valid JSON; the last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value.  Read as the only entry of an array,
+    # a body with anything behind its object is invalid or has a second entry.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    v = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    is_object = F.col("body").rlike(r"^\s*\{(?s:.*)\}\s*$")
     dt = _field(F.col("_v"), RECORD_TIME_KEY)
     dt_kind = F.schema_of_variant(dt)
     millis = F.try_variant_get(dt, "$", "bigint")
-    integer_dt = dt_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & millis.between(MIN_MILLIS, MAX_MILLIS)
+    integer_dt = dt_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & millis.between(-MAX_MILLIS, MAX_MILLIS)
     reason = (
         F.when(F.col("_v").isNull() | ~is_object, F.lit("bad_json"))
         .when(~F.coalesce(integer_dt, F.lit(False)), F.lit("bad_datetime"))
@@ -71,7 +74,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def valid_message_rows(messages: DataFrame) -> DataFrame:
     """Valid messages only: site_id, batch_id, received_at, ts, measures."""
-    spread = spread_for_cpu(messages.select("site_id", "batch_id", "received_at", "body"), "batch_id")
+    spread = spread_for_cpu(messages.select("site_id", "batch_id", "received_at", "body"), "body")
     return (
         parse_messages(spread)
         .where(F.col("reason").isNull())

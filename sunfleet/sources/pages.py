@@ -16,9 +16,10 @@ from sunfleet.schemas import MEASURES, PAGE_CELLS
 from sunfleet.sources.tables import spread_for_cpu
 
 # Opening tag of a table whose id attribute is exactly "tb".
-TB_OPEN = r"<table\s(?:[^>]*\s)?id\s*=\s*(?:\"tb\"|'tb'|tb(?=[\s/>]))[^>]*>"
+TB_OPEN = r"(?i:<table\s(?:[^>]*\s)?id)\s*=\s*(?:\"tb\"|'tb'|tb(?=[\s/>]))[^>]*>"
 # That table's inner HTML, up to its end tag (or the end of a cut-off page).
-TB_BODY = r"(?is)" + TB_OPEN + r"(.*?)(?:</table\s*>|$)"
+TB_BODY = r"(?s)" + TB_OPEN + r"(.*?)(?:(?i:</table)\s*>|$)"
+COMMENT = r"(?s)<!--.*?-->"
 # One table row's inner HTML; a row ends where the next one starts.
 TR_BODY = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
 # One data cell's inner HTML.
@@ -52,6 +53,7 @@ def table_rows(pages: DataFrame) -> DataFrame:
     Adds ``has_table`` and ``rows``: an array of rows, each an array of
     cleaned cell texts, keeping only rows with at least one non-empty cell.
     """
+    pages = pages.withColumn("html", F.regexp_replace("html", COMMENT, ""))
     body = F.regexp_extract("html", TB_BODY, 1)
     raw_rows = F.regexp_extract_all(body, F.lit(TR_BODY), 1)
     cells = F.transform(
@@ -59,7 +61,7 @@ def table_rows(pages: DataFrame) -> DataFrame:
     )
     nonempty = F.filter(cells, lambda cs: F.exists(cs, lambda c: c != ""))
     return pages.withColumns(
-        {"has_table": F.col("html").rlike("(?i)" + TB_OPEN), "rows": nonempty}
+        {"has_table": F.col("html").rlike(TB_OPEN), "rows": nonempty}
     ).drop("html")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunfleet.schemas import TABLE_SCHEMAS
 
@@ -27,15 +28,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
-    """Spread a CPU-heavy input over every core when its scan has too few splits.
+    """Deal the rows of a CPU-heavy input evenly over tasks by a hash of ``key``.
 
-    A small table stored as one Parquet row group is scanned by one task,
-    which would then parse every page or message alone.  When the scan has
-    fewer partitions than the cluster has cores, rows are hash-spread on
-    ``key``; a large table already has many splits and is left as it is, so
-    no shuffle is added at scale.
+    Raw tables arrive in files of any layout, often one large row group, which one
+    task would parse alone.  ``key`` must differ between rows, so that neither a
+    plant nor a batch weighs on one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    return df.repartition(F.xxhash64(key))

@@ -25,28 +25,28 @@ from pyspark.sql import functions as F
 
 from sunfleet.functions.timecols import ntz_from_micros, wall_to_instant
 from sunfleet.operators.dedupe import best_per_key
-from sunfleet.operators.dims import broadcast_if_small, plant_clocks
+from sunfleet.operators.dims import plant_clocks
 from sunfleet.operators.resample import THREE_HOURS_S
 from sunfleet.plans.performance import classify, expected_from_simulator
 from sunfleet.plans.readings import fill_readings
 from sunfleet.schemas import MEASURES, READING_COLUMNS, READING_MESSAGES_SCHEMA
 from sunfleet.session import job_folder
 from sunfleet.sources.messages import parse_messages
-from sunfleet.sources.tables import read_table
+from sunfleet.sources.tables import read_table, table_path
 
 LATENESS = "3 days"
 PRODUCTION_TRIGGER = {"processingTime": "10 minutes"}
 COMPLETE_TRIGGER = {"availableNow": True}
 
 
-def message_stream(spark: SparkSession, folder: str, file_glob: str = "reading_messages*.parquet") -> DataFrame:
-    """Landed message files under ``folder`` as a stream, with the explicit schema."""
-    return (
-        spark.readStream.schema(READING_MESSAGES_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+def message_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The landed message table under ``root`` as a stream, with the explicit schema.
+
+    The table may be one file or a folder of part files; each file is a trigger's
+    input.  The stream source only takes a single file by a pattern.
+    """
+    path = f"{table_path(root, 'reading_messages')[:-1]}[t]"
+    return spark.readStream.schema(READING_MESSAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
 
 
 def _event_time(ts: F.Column) -> F.Column:
@@ -133,7 +133,7 @@ def run_performance_stream(
     passes its end.
     """
     trigger = trigger or PRODUCTION_TRIGGER
-    clocks = broadcast_if_small(
+    clocks = (
         plant_clocks(read_table(spark, root, "plant_sites")).select(
             "site_id", F.pmod("offset_s", F.lit(THREE_HOURS_S)).alias("offset_mod")
         )
@@ -144,6 +144,8 @@ def run_performance_stream(
         .join(clocks, "site_id", "left")
         .withColumn("offset_mod", F.coalesce(F.col("offset_mod"), F.lit(0).cast("bigint")))
         .withWatermark("event_time", LATENESS)
+        # The accepted readings name a reading again when a copy of it arrives.
+        .dropDuplicates(["site_id", "event_time"])
     )
 
     def classifier(offset: int):
