@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm.text import PieceMemo, pieces, stored, text_chunks
+from sunfleet.llm.text import PieceMemo, stored, text_chunks
 from sunfleet.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -31,7 +31,7 @@ NEARLY_FULL = 0.005
 
 
 class Tokens:
-    """Ids from a ``tokenizers`` file, remembered by piece."""
+    """Ids from a ``tokenizers`` file whose tokens hold no white space, remembered by word."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -46,7 +46,8 @@ class Tokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, packed as little-endian 32-bit integers."""
-        rows = [pieces(text) for text in texts]
+        # This kind of vocabulary drops white space, so every space or line feed is a cut.
+        rows = [text.replace("\n", " ").split(" ") for text in texts]
         known = self.memo.of(rows)
         return [b"".join(map(known.__getitem__, row)) for row in rows]
 
