@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -112,56 +113,95 @@ def candidate_links(sets: DataFrame) -> DataFrame:
 
 
 class OverlapIndex:
-    """Inverted lists of shingle sets, searched for sets that share enough."""
+    """Inverted lists of shingle sets, searched for sets that share enough.
+
+    Sets are added by rising size, so the sets whose size allows the similarity
+    are one stretch of every list.
+    """
 
     # Weight of probing against merging when lists are divided.
-    MU = 0.01
+    MU = 0.001
 
     def __init__(self):
         self.lists: dict[int, list[int]] = {}
-        self.sizes: dict[int, int] = {}
+        self.numbers: list[int] = []
+        self.sizes: list[int] = []
 
     def add(self, number: int, hashes: list[int]) -> None:
-        """Insert a set; numbers must come in rising order."""
-        self.sizes[number] = len(hashes)
+        """Insert a set that is not smaller than those before it."""
+        place = len(self.numbers)
+        self.numbers.append(number)
+        self.sizes.append(len(hashes))
         for value in hashes:
-            self.lists.setdefault(value, []).append(number)
+            self.lists.setdefault(value, []).append(place)
 
     def search(self, hashes: list[int], percent: int) -> list[int]:
-        """Sets whose Jaccard similarity with ``hashes`` is at least ``percent``."""
-        needed = least_overlap(len(hashes), percent)
-        lists = sorted((found for value in hashes if (found := self.lists.get(value))), key=len)
-        if len(lists) < needed:
-            return []
-        aside = min(needed - 1, int(needed / (self.MU * math.log2(len(lists[-1]) + 1) + 1)))
-        short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
+        """Sets whose Jaccard similarity with ``hashes`` is at least ``percent``.
+
+        Sets of about the same size are searched together: both sizes tell how
+        much a pair must share, and the more that is, the less must be merged.
+        """
+        lists = [found for value in hashes if (found := self.lists.get(value))]
+        size, largest = least_overlap(len(hashes), percent), 100 * len(hashes) // percent
         similar = []
-        for number, group in groupby(heapq.merge(*short)):
-            shared = sum(1 for _ in group)
-            if shared < needed - aside:
-                continue
-            for left, probed in zip(range(aside, 0, -1), long, strict=True):
-                if shared + left < needed:
-                    break
-                at = bisect_left(probed, number)
-                shared += at < len(probed) and probed[at] == number
-            if 100 * shared >= percent * (len(hashes) + self.sizes[number] - shared):
-                similar.append(number)
+        while lists and size <= largest:
+            needed = -(-percent * (len(hashes) + size) // (100 + percent))
+            if len(lists) < needed:
+                break
+            above = size + size // 20 + 1
+            low, high = bisect_left(self.sizes, size), bisect_left(self.sizes, min(above, largest + 1))
+            if low < high:
+                similar += self._search_between(lists, low, high, needed, len(hashes), percent)
+            size = above
         return similar
 
+    def _search_between(
+        self, lists: list[list[int]], low: int, high: int, needed: int, size: int, percent: int
+    ) -> Iterator[int]:
+        """Similar sets at the places ``low`` to ``high``, which share at least ``needed``."""
+        parts = []
+        for found in lists:
+            start, end = bisect_left(found, low), bisect_left(found, high)
+            if start < end:
+                parts.append((end - start, start, found))
+        if len(parts) < needed:
+            return
+        parts.sort(key=itemgetter(0))
+        aside = min(needed - 1, int(needed / (self.MU * math.log2(parts[-1][0] + 1) + 1)))
+        divide = len(parts) - aside
+        short = [found[start : start + count] for count, start, found in parts[:divide]]
+        long = [found for _, _, found in parts[divide:]]
+        for place, group in groupby(heapq.merge(*short)):
+            shared = len(list(group))
+            least = -(-percent * (size + self.sizes[place]) // (100 + percent))
+            # Lists that may still lack the set.
+            spare = shared + aside - least
+            if spare < 0:
+                continue
+            for probed in long:
+                at = bisect_left(probed, place)
+                if at == len(probed) or probed[at] != place:
+                    spare -= 1
+                    if spare < 0:
+                        break
+            else:
+                yield self.numbers[place]
+
 
 def link_sets(
     nodes: list[int], sets: list[np.ndarray], percent: int, asked: list[bool] | None = None
 ) -> list[int]:
     """For each set, the place of the first set of its component among ``sets``.
 
-    Sets of the same node belong together.  First every set is searched for among one leader per component so far.
-    What may be missing then are links of sets outside the largest component,
-    so these are indexed and searched for by all.  With ``asked`` the components
-    are known to be joined already but for links to the sets it marks.
+    Sets of the same node belong together.  First every set is searched for among
+    one leader per group so far; leaders are similar to no other leader.  What may
+    be missing then are links of followers that join two components, so one end
+    is outside the largest.  With ``asked`` the components are known to be joined
+    already but for links to the sets it marks.
     """
     seen: dict[int, int] = {}
     root = [seen.setdefault(node, i) for i, node in enumerate(nodes)]
+    by_size = sorted(range(len(sets)), key=lambda i: len(sets[i]))
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -174,26 +214,29 @@ def link_sets(
             a, b = sorted((find(i), find(j)))
             root[b] = a
 
-    if asked is None:
-        leaders = OverlapIndex()
-        for i, hashes in enumerate(sets):
-            values = hashes.tolist()
-            similar = leaders.search(values, percent)
-            join(i, similar)
-            if not similar:
-                leaders.add(i, values)
-        groups = [find(i) for i in range(len(sets))]
-        if len(leaders.sizes) == len(sets):
-            return groups
-        largest = np.bincount(groups).argmax()
-        asked = [group != largest for group in groups]
-    if any(asked):
-        minor = OverlapIndex()
-        for i, hashes in enumerate(sets):
-            if asked[i]:
-                minor.add(i, hashes.tolist())
-        for i, hashes in enumerate(sets):
-            join(i, minor.search(hashes.tolist(), percent))
+    def link(indexed: Callable[[int], bool], searched: Callable[[int], bool]) -> None:
+        index = OverlapIndex()
+        for i in filter(indexed, by_size):
+            index.add(i, sets[i].tolist())
+        if index.numbers:
+            for i in filter(searched, by_size):
+                join(i, index.search(sets[i].tolist(), percent))
+
+    if asked is not None:
+        link(asked.__getitem__, lambda i: True)
+        return [find(i) for i in range(len(sets))]
+    leaders = OverlapIndex()
+    for i in by_size:
+        values = sets[i].tolist()
+        similar = leaders.search(values, percent)
+        join(i, similar)
+        if not similar:
+            leaders.add(i, values)
+    groups = [find(i) for i in range(len(sets))]
+    largest = np.bincount(groups).argmax()
+    leads = set(leaders.numbers)
+    link(lambda i: groups[i] != largest and i not in leads, lambda i: True)
+    link(lambda i: groups[i] != largest and i in leads, lambda i: groups[i] == largest and i not in leads)
     return [find(i) for i in range(len(sets))]
 
 

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+from itertools import combinations
 import re
 
+import numpy as np
 import pytest
 
 from sunfleet.llm import exact_dedup, jaccard_join
@@ -90,13 +92,29 @@ def test_similar_texts_equal_brute_force(spark, words, percent, block):
 
 def test_search_finds_sets_with_enough_overlap():
     rng = random.Random(4)
-    index, sets = jaccard_join.OverlapIndex(), []
-    for number in range(200):
-        sets.append(rng.sample(range(60), rng.randint(1, 40)))
-        index.add(number, sets[-1])
+    sets = sorted((rng.sample(range(60), rng.randint(1, 40)) for _ in range(200)), key=len)
+    index = jaccard_join.OverlapIndex()
+    for number, hashes in enumerate(sets):
+        index.add(number, hashes)
     for asked in sets[:50]:
         want = [i for i, s in enumerate(sets) if 100 * len({*s} & {*asked}) >= 60 * len({*s} | {*asked})]
         assert index.search(asked, 60) == want
+    assert index.search([], 60) == []
+
+
+def test_linked_sets_equal_pairwise_comparison():
+    """Many sets around the threshold, so that followers and leaders of several groups meet."""
+    rng = random.Random(11)
+    for _ in range(40):
+        common = range(40)
+        sets = [np.array(sorted({*rng.sample(common, rng.randint(30, 40)), *rng.sample(range(40, 60), 2)})) for _ in range(60)]
+        root = list(range(60))
+        for i, j in combinations(range(60), 2):
+            both = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * both >= 85 * (len(sets[i]) + len(sets[j]) - both):
+                a, b = sorted((root[i], root[j]))
+                root = [a if r == b else r for r in root]
+        assert jaccard_join.link_sets(list(range(60)), sets, 85) == root
 
 
 @pytest.mark.parametrize("task_links", [1000, 5])
