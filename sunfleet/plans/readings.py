@@ -109,8 +109,12 @@ def first_arrival_readings(spark: SparkSession, root: str) -> DataFrame:
     return fill_readings(best)
 
 
-def fleet_readings_unfilled(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (site_id, ts) across both feeds, measures not yet zero-filled."""
+def fleet_reading_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The winning row per (site_id, ts) across both feeds, with what it won by.
+
+    ``preferred`` tells whether it came by the plant's own feed, ``arrived_at``
+    and ``seq`` when; measures are not yet zero-filled.
+    """
     feeds = read_table(spark, root, "plant_sites").select("site_id", "feed")
     pages = page_rows(spark, root).select(
         "site_id",
@@ -132,9 +136,13 @@ def fleet_readings_unfilled(spark: SparkSession, root: str) -> DataFrame:
     page_fed = F.coalesce(F.col("feed") == "page", F.lit(False))
     preferred = F.when((F.col("source") == "page") == page_fed, 1).otherwise(0)
     ranked = both.withColumn("preferred", preferred)
-    return best_per_key(
-        ranked, ["site_id", "ts"], ["preferred", "arrived_at", "seq"], MEASURES
-    )
+    order = ["preferred", "arrived_at", "seq"]
+    return best_per_key(ranked, ["site_id", "ts"], order, [*order, *MEASURES])
+
+
+def fleet_readings_unfilled(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (site_id, ts) across both feeds, measures not yet zero-filled."""
+    return fleet_reading_versions(spark, root).select("site_id", "ts", *MEASURES)
 
 
 def fleet_readings(spark: SparkSession, root: str) -> DataFrame:
