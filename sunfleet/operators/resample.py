@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunfleet.functions.timecols import MICROS_PER_SECOND, bucket_start, ntz_from_micros, ntz_micros
@@ -31,39 +31,27 @@ def bucket_means(
     )
 
 
-def dense_spine(buckets: DataFrame, width_s: int) -> DataFrame:
-    """Every bucket start from each plant's first to last non-empty bucket.
-
-    Only the per-plant bounds are shuffled; the spine is generated where each
-    plant's bounds land, one array of bucket starts per plant.
-    """
-    step = F.expr(f"INTERVAL {width_s} SECONDS")
-    bounds = buckets.groupBy("site_id").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-    return bounds.select("site_id", F.explode(F.sequence("_lo", "_hi", step)).alias("ts"))
-
-
 def densify(buckets: DataFrame, width_s: int, count_col: str = "n_readings") -> DataFrame:
     """Insert the empty buckets between each plant's first and last one.
 
-    Empty buckets get ``count_col`` 0 and null measures.
+    Empty buckets get ``count_col`` 0 and null measures.  Each bucket fills the
+    gap up to the next one, so the series is read once and not joined to itself.
     """
-    spine = dense_spine(buckets, width_s)
-    return spine.join(buckets, ["site_id", "ts"], "left").withColumn(
-        count_col, F.coalesce(F.col(count_col), F.lit(0).cast("bigint"))
-    )
+    step = F.expr(f"INTERVAL {width_s} SECONDS")
+    following = F.lead("ts").over(Window.partitionBy("site_id").orderBy("ts"))
+    until = F.coalesce(following - step, F.col("ts"))
+    filled = buckets.withColumn("_until", until).withColumn("_at", F.explode(F.sequence("ts", "_until", step)))
+    given = {c: F.when(F.col("_at") == F.col("ts"), F.col(c)) for c in buckets.columns if c not in ("site_id", "ts")}
+    given[count_col] = F.coalesce(given[count_col], F.lit(0))
+    return filled.select("site_id", F.col("_at").alias("ts"), *[value.alias(c) for c, value in given.items()])
 
 
 def drop_last_buckets(dense: DataFrame, n: int, width_s: int) -> DataFrame:
     """Drop each plant's last ``n`` buckets of a dense series.
 
     On a dense series the ``n``-th last bucket is ``max − (n − 1) · width``, so
-    this is a per-plant bound joined back, not a row-numbering window.
+    the plant's last bucket is enough and rows need no numbers.
     """
-    last_kept = dense.groupBy("site_id").agg(
-        ntz_from_micros(ntz_micros(F.max("ts")) - n * width_s * MICROS_PER_SECOND).alias("_last_kept")
-    )
-    return (
-        dense.join(last_kept, "site_id")
-        .where(F.col("ts") <= F.col("_last_kept"))
-        .drop("_last_kept")
-    )
+    last = F.max("ts").over(Window.partitionBy("site_id"))
+    last_kept = ntz_from_micros(ntz_micros(last) - n * width_s * MICROS_PER_SECOND)
+    return dense.withColumn("_last_kept", last_kept).where(F.col("ts") <= F.col("_last_kept")).drop("_last_kept")
