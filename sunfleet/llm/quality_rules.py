@@ -3,7 +3,9 @@
 A public vocabulary knows ordinary prose well: few tokens per word, hardly any
 bytes it must spell out, and a varied mix of tokens.  Text that departs far from
 what is usual in its language is noise, markup or repetition.  The bands are
-taken from all documents of a language: the median and the spread around it.
+taken from all documents of a language: where the densest half of them lies.  A
+source counts by the square root of its documents, so a single large source of
+noise does not become what is usual.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunfleet.llm.text import PieceMemo, stored, text_chunks
@@ -34,11 +36,16 @@ MEASURES = (
 )
 _NAMES = [field.split()[0] for field in MEASURES.split(",")]
 
-# Accepted range of each fertility measure: spreads below and above the median
+# Accepted range of each fertility measure: spreads below and above the middle
 # of the language, and the least spread that is assumed.
 BANDS = {"chars_per_token": (4.0, 12.0, 0.01), "byte_share": (1e9, 6.0, 0.02), "token_entropy": (6.0, 12.0, 0.02)}
 MIN_DOCUMENTS = 30
 
+# Quantiles that stand for the documents of one source, and steps in which the
+# densest half of a language is looked for.
+SOURCE_QUANTILES = 21
+STEPS = 100
+
 # More than there are language codes; keeps the table of bands small enough to
 # send to every task whatever the language column holds.
 MAX_LANGUAGES = 10_000
@@ -121,23 +128,48 @@ def measures(vocabulary_path: str):
     return measure
 
 
+def source_points(measured: DataFrame) -> DataFrame:
+    """``(lang, n, *BANDS)``: the usable documents of each source by a few typical ones.
+
+    A source of n documents is given about sqrt(n) rows, evenly spaced quantiles of
+    each measure.  The first of them has the number of documents, the others 0.
+    """
+    at = [(i + 0.5) / SOURCE_QUANTILES for i in range(SOURCE_QUANTILES)]
+    quantiles = [F.percentile_approx(m, at, 10_000).alias(m) for m in BANDS]
+    usable = measured.where(~F.col("base_failed")).groupBy("lang", "source")
+    each = usable.agg(F.count(F.lit(1)).alias("n"), *quantiles).withColumn("points", F.ceil(F.sqrt("n")))
+    numbered = each.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("points") - 1)).alias("i"))
+    place = F.floor((F.col("i") + 0.5) / F.col("points") * SOURCE_QUANTILES).cast("int")
+    documents = F.when(F.col("i") == 0, F.col("n")).otherwise(0)
+    return numbered.select("lang", documents.alias("n"), *[F.col(m)[place].alias(m) for m in BANDS])
+
+
+def _densest_half(name: str) -> Column:
+    """``(width, middle)`` of the shortest stretch between percentiles that holds half of the rows."""
+    half = STEPS // 2
+    ends = [(F.col(name)[i], F.col(name)[i + half]) for i in range(half + 1)]
+    return F.array_min(F.array(*[F.struct((b - a).alias("width"), ((a + b) / 2).alias("middle")) for a, b in ends]))
+
+
 def fertility_bands(measured: DataFrame) -> DataFrame:
     """Per language, the accepted range of each fertility measure.
 
-    A range is the median and a multiple of the spread, which is taken from the
-    quartiles so that the rejected texts themselves hardly widen it.  Languages
-    with fewer than ``MIN_DOCUMENTS`` usable documents have no bands, and so accept all.
+    A range is the middle of the densest half and a multiple of its width.  Noise
+    widens it little and does not move it as long as it is less than half of what
+    :func:`source_points` gives.  Languages with fewer than ``MIN_DOCUMENTS``
+    usable documents have no bands, and so accept all.
     """
-    usable = measured.where(~F.col("base_failed")).groupBy("lang")
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in BANDS]
-    bands = usable.agg(F.count(F.lit(1)).alias("n"), *quartiles).where(F.col("n") >= MIN_DOCUMENTS)
-    bands = bands.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
+    percentiles = [F.percentile_approx(m, [i / STEPS for i in range(STEPS + 1)], 10_000).alias(m) for m in BANDS]
+    bands = source_points(measured).groupBy("lang").agg(F.sum("n").alias("n"), *percentiles)
+    bands = bands.where(F.col("n") >= MIN_DOCUMENTS).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
+    bands = bands.select("lang", *[_densest_half(name).alias(name) for name in BANDS])
     ends = []
     for name, (below, above, least) in BANDS.items():
-        spread = F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.349, F.lit(least))
+        # Half of a normal distribution lies within 1.349 standard deviations.
+        spread = F.greatest(F.col(name)["width"] / 1.349, F.lit(least))
         ends += [
-            (F.col(name)[1] - below * spread).alias(f"{name}_low"),
-            (F.col(name)[1] + above * spread).alias(f"{name}_high"),
+            (F.col(name)["middle"] - below * spread).alias(f"{name}_low"),
+            (F.col(name)["middle"] + above * spread).alias(f"{name}_high"),
         ]
     return bands.select(F.col("lang").alias("band_lang"), *ends)
 
@@ -148,15 +180,17 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, carry: list[str] | No
     Returns ``document``, a struct of the ``carry`` columns (all by default), and
     the counts, the fertility measures, ``base_failed`` and ``kept``.  Null and
     empty texts have no words and fail the basic rules.  A null language is a
-    language of its own.  Repeated rows are judged alike, each on its own.
+    language of its own.  Repeated rows are judged alike, each on its own.  Without
+    a ``source`` column all documents are of one source.
     """
     words = F.col("m.n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * words)
     measured = docs.select(
         F.struct(*(carry or docs.columns)).alias("document"),
         F.coalesce("lang", F.lit("")).alias("lang"),
+        F.coalesce("source" if "source" in docs.columns else F.lit(""), F.lit("")).alias("source"),
         measures(vocabulary_path)("text").alias("m"),
-    ).select("document", "lang", "m.*", failed.alias("base_failed"))
+    ).select("document", "lang", "source", "m.*", failed.alias("base_failed"))
     measured = stored(measured, "quality-measures")
     bands = F.broadcast(fertility_bands(measured))
     inside = F.lit(True)

@@ -29,6 +29,27 @@ def test_markup_is_rejected_and_prose_kept(spark, vocabulary, texts):
     assert got[len(rows) - 1].base_failed
 
 
+@pytest.fixture(scope="module")
+def prose(spark, small):
+    """Long English texts without markup."""
+    rows = spark.read.parquet(f"{small}/documents.parquet").where("lang = 'en' and text is not null").collect()
+    return [r.text for r in rows if len(r.text.split()) > 80 and not any(mark in r.text for mark in ("***", "|", "!!"))]
+
+
+@pytest.mark.parametrize("share, sources", [(1 / 3, True), (1 / 3, False), (0.6, True)])
+def test_large_source_of_noise_is_rejected(spark, vocabulary, prose, share, sources):
+    # Noise made up for the test, all of one source.
+    noisy = round(len(prose) * share / (1 - share))
+    noise = [" ".join(w + "%$#*" for w in prose[i % len(prose)].split()) for i in range(noisy)]
+    rows = [(i, "en", f"s{i % 12}", t) for i, t in enumerate(prose)] + [(-1, "en", "noise", t) for t in noise]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    judged = quality_rules.judge_documents(docs if sources else docs.drop("source"), vocabulary("piece_bpe_32k.model"))
+    got = judged.groupBy(F.col("document.doc_id") < 0).agg(F.avg(F.col("kept").cast("int"))).collect()
+    kept = dict(map(tuple, got))
+    assert kept[True] == 0
+    assert kept[False] >= 0.8
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(2)
     syllables = ["ta", "ri", "mo", "len", "sor", "pa", "ku", "vin", "de"]
