@@ -12,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,14 +26,26 @@ from sunfleet.llm.text import text_chunks
 from sunfleet.sources.tables import read_table
 
 # A candidate is a run of at least ``MIN_RUN`` credential characters with a digit
-# in it, or a quoted string assigned to a name that speaks of a secret.  Digits and
-# assignments are rare in prose, so the search starts from these.
+# in it, a value of at least ``MIN_VALUE`` characters assigned to a name that speaks
+# of a secret, or the password of a URL.  Digits and assignments are rare in
+# prose, so the search starts from these.
 MIN_RUN = 16
+MIN_VALUE = 8
 _RUN_CHARS = frozenset(string.ascii_letters + string.digits + "_+/=-")
 _RUN = re.compile(r"[A-Za-z0-9_+/=-]*")
 _DIGIT = re.compile(r"[0-9]")
-_QUOTED = re.compile(r"[:=]\s?[\"']([^\s\"']{8,})(?=[\"'])")
-_SECRET_NAME = re.compile(r"(?:password|passwd|secret|token|key|pwd)[\"']?\s?$", re.I)
+# Parts of a run between equals signs; those at its end are padding.
+_PART = re.compile(r"[^=]+(?:=+$)?")
+_ASSIGNS = re.compile(r"[:=]=?>?\s*(?:(?:bearer|basic)\s+)?", re.I)
+_SECRET_NAME = re.compile(
+    r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential|auth|authorization)s?(?:[_-]\w+|\d+)?\\?[\"'\]]*\s*$", re.I
+)
+_QUOTED = re.compile(r"\\?([\"'`])((?:\\(?!\1).|(?!\\?\1)[^\\\n])+)\\?\1")
+# A bare value ends at white space, a quote or the next assignment of a list.
+_BARE = re.compile(r"(?:(?![,;&]\s?[\w-]+[=:])[^\s\"'`])+")
+_URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/\"'<>]+)@")
+# Text before a value that can hold the name it is assigned to.
+NAME_REACH = 40
 
 SECRET_WORDS = frozenset(
     "token key secret password passwd pwd credential credentials auth bearer authorization apikey api_key"
@@ -53,6 +66,7 @@ DICTIONARY = (
     " water week west white window word work world write year your"
 ).split()
 _DICTIONARY = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
+_PLACEHOLDER = re.compile(r"example|placeholder|your|xxx|\*\*\*|change.?me|dummy|sample|[<{(\[]", re.I)
 _QUIET_PATH = re.compile(r"test|example|sample|fixture|doc|demo", re.I)
 
 # Text before and after a candidate in which neighbouring words are looked for.
@@ -62,23 +76,44 @@ CONTEXT = 40
 THRESHOLD = 0.5
 
 
-def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each string that could be a secret; none overlap."""
-    found, at = set(), 0
+def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Values given to secret names; of nested assignments the innermost."""
+    bare = None
+    for sign in _ASSIGNS.finditer(text):
+        if not _SECRET_NAME.search(text[max(0, sign.start() - NAME_REACH) : sign.start()]):
+            continue
+        start = sign.end()
+        if quoted := _QUOTED.match(text, start):
+            if len(quoted[2]) >= MIN_VALUE:
+                yield quoted.span(2)
+            continue
+        start += text[start : start + 1] in ("'", '"', "`")
+        if bare and start < bare[1]:
+            end = bare[1]
+        elif found := _BARE.match(text, start):
+            end = start + len(found[0].rstrip(".,;:)]}>"))
+        else:
+            continue
+        if end - start >= MIN_VALUE:
+            if bare and start >= bare[1]:
+                yield bare
+            bare = start, end
+    if bare:
+        yield bare
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of each string that could be a secret, in order; they may overlap."""
+    found, at = set(_assigned_values(text)), 0
     while digit := _DIGIT.search(text, at):
         start, at = digit.start(), _RUN.match(text, digit.start()).end()
         while start and text[start - 1] in _RUN_CHARS:
             start -= 1
         if at - start >= MIN_RUN:
-            found.add((start, at))
-    for quoted in _QUOTED.finditer(text):
-        if _SECRET_NAME.search(text[max(0, quoted.start() - 12) : quoted.start()]):
-            found.add(quoted.span(1))
-    last = 0
-    for start, end in sorted(found):
-        if start >= last:
-            yield start, end
-            last = end
+            parts = [part.span() for part in _PART.finditer(text[start:at])]
+            found.update((start + a, start + b) for a, b in parts if b - a >= MIN_RUN)
+    found.update(url.span(1) for url in _URL_PASSWORD.finditer(text))
+    return sorted(found)
 
 
 def _kind(char: str) -> int:
@@ -91,7 +126,10 @@ def features(text: str, start: int, end: int, path: str = "") -> list[float]:
     size = len(value)
     kinds = [_kind(c) for c in value]
     shares = np.array(list(Counter(value).values())) / size
-    near = [set(re.findall(r"[a-z0-9_]+", part.lower())) for part in (text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT])]
+    before = text[max(0, start - CONTEXT) : start]
+    near = [set(re.findall(r"[a-z0-9_]+", part.lower())) for part in (before, text[end : end + CONTEXT])]
+    unquoted = before.rstrip("\\\"'`")
+    signs = [sign.start() for sign in _ASSIGNS.finditer(unquoted) if sign.end() == len(unquoted)]
     return [
         size,
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / size,
@@ -105,6 +143,10 @@ def features(text: str, start: int, end: int, path: str = "") -> list[float]:
         bool(near[0] & SECRET_WORDS),
         bool((near[0] | near[1]) & OTHER_WORDS),
         bool(re.search(r"[:=]\s?[\"']?$", text[max(0, start - 4) : start])),
+        any(_SECRET_NAME.search(before[:sign]) for sign in signs),
+        text[end : end + 1] == "@" and bool(re.search(r"://[^\s/:@]*:$", before)),
+        bool(_PLACEHOLDER.search(value)),
+        kinds.count(1) == size,
     ]
 
 
@@ -139,7 +181,9 @@ def _best_split(rows: np.ndarray, labels: np.ndarray, columns: np.ndarray) -> tu
         impurity[values[1:] == values[:-1]] = np.inf
         at = int(impurity.argmin()) if size > 1 else 0
         if size > 1 and impurity[at] < best[0]:
-            best = (float(impurity[at]), int(column), float(values[at] + values[at + 1]) / 2)
+            middle = float(values[at] + values[at + 1]) / 2
+            # Between neighbouring floats the middle is rounded, perhaps to the upper one.
+            best = (float(impurity[at]), int(column), middle if middle < values[at + 1] else float(values[at]))
     return best
 
 
@@ -182,6 +226,10 @@ def labelled_findings(count: int = 3000, seed: int = 5) -> pd.DataFrame:
     pick = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
     hexa, alnum, upper = "0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
     words = lambda n, by: by.join(rng.choice(DICTIONARY) for _ in range(n))
+    names = ["password", "passwd", "db_password", "secret", "api_key", "auth_token", "pwd"]
+    assigned = lambda: rng.choice([str.lower, str.upper])(rng.choice(names)) + rng.choice(["=", ": ", " = ", ":"])
+    leet = str.maketrans("aeio", "4310")
+    memorable = lambda: words(2, "").translate(leet)[: rng.randint(6, 12)].capitalize() + pick(string.digits + "!", 2)
     secrets = [
         lambda: (f'{rng.choice(["token", "api_key", "secret", "auth_token", "access_key"])} {rng.choice("=:")} "', pick(hexa, rng.choice([32, 40, 64])), '"'),
         lambda: (f'{rng.choice(["key", "secret", "client_secret", "apikey"])}{rng.choice(["=", ": ", " = "])}', pick(alnum + "+/", rng.randint(20, 64)), ""),
@@ -189,6 +237,10 @@ def labelled_findings(count: int = 3000, seed: int = 5) -> pd.DataFrame:
         lambda: ("", rng.choice(["ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "npm_"]) + pick(alnum, rng.randint(24, 40)), ""),
         lambda: ("Authorization: Bearer ", "eyJ" + pick(alnum + "_-", rng.randint(60, 160)), ""),
         lambda: ('password = "', pick(alnum + "!$%&*", rng.randint(10, 24)), '"'),
+        lambda: (assigned(), memorable(), ""),
+        lambda: (assigned(), words(rng.randint(3, 5), rng.choice("-_.")), ""),
+        lambda: (assigned() + '"', rng.choice([memorable(), words(rng.randint(4, 5), " ")]), '"'),
+        lambda: (f'{rng.choice(["postgres", "mysql", "https", "redis"])}://{rng.choice(["admin", "root", "", "app"])}:', rng.choice([memorable(), pick(alnum, rng.randint(6, 20))]), "@" + words(1, "")),
     ]
     others = [
         lambda: (rng.choice(["commit ", "sha1 ", "checksum: ", "md5 = ", "etag ", "revision "]), pick(hexa, rng.choice([32, 40, 64])), ""),
@@ -198,6 +250,8 @@ def labelled_findings(count: int = 3000, seed: int = 5) -> pd.DataFrame:
         lambda: (rng.choice(['token = "', 'api_key: "', 'password = "']), rng.choice(["your_api_key_here1", "xxxxxxxxxxxxxxxx0000", "example-token-1234", "placeholder_value_1"]), '"'),
         lambda: (rng.choice(["tracking ", "isbn ", "", "call "]), pick(string.digits, rng.randint(16, 24)), ""),
         lambda: ("", pick(string.ascii_lowercase, rng.randint(14, 24)) + pick(string.digits, rng.randint(1, 4)), ""),
+        lambda: (rng.choice(["key: ", "token: ", "the key: ", "password: "]), pick(string.ascii_lowercase, rng.randint(8, 14)), ""),
+        lambda: (assigned(), rng.choice(["<your-password>", "${DB_PASSWORD}", "os.environ['KEY']", "get_token(user)", "changeme-please", "********"]), " "),
     ]
     out = []
     for i in range(count):
@@ -218,12 +272,22 @@ def fit(findings: pd.DataFrame) -> Forest:
 
 
 def judge(text: str, path: str, forest: Forest) -> list[tuple[int, int, float]]:
-    """Start, end and score of each candidate in a text."""
-    spans = list(candidates(text))
+    """Start, end and score of each candidate in a text.
+
+    Of candidates that overlap, secrets come before others and then long ones
+    before short ones; the rest is left out.
+    """
+    spans = candidates(text)
     if not spans:
         return []
     scores = forest.score(np.array([features(text, *span, path) for span in spans], float))
-    return [(*span, float(score)) for span, score in zip(spans, scores, strict=True)]
+    ranked = sorted(zip(spans, scores.tolist(), strict=True), key=lambda c: (c[1] < THRESHOLD, c[0][0] - c[0][1]))
+    chosen: list[tuple[int, int, float]] = []
+    for (start, end), score in ranked:
+        at = bisect_left(chosen, (start,))
+        if (not at or chosen[at - 1][1] <= start) and (at == len(chosen) or end <= chosen[at][0]):
+            chosen.insert(at, (start, end, score))
+    return chosen
 
 
 def find_secrets(docs: DataFrame, forest: Forest) -> DataFrame:

@@ -119,6 +119,22 @@ def test_secrets_are_redacted(spark):
     assert [(r.doc_id, r.start, r.length) for r in found] == [(1, rows[0][1].index(value), 40)]
 
 
+# Credentials made up for the test.
+@pytest.mark.parametrize("before, value, after", [
+    ("password: ", "Tr0ub4dor99", ", then"),
+    ("PASSWORD=", "correct-horse-battery-staple", "\n"),
+    ("postgres://admin:", "S3cretPw", "@db"),
+    ("API_KEY=", "q7Zk2Lw9Xv4Rt8Bn3Mp6", " x"),
+    ('{"db_password": "', "Gr33n-Tr33s!", '"}'),
+    ("Password=", "W1nter2sun", ";Server=db"),
+])
+def test_assigned_values_and_url_passwords_are_secrets(before, value, after):
+    forest = secret_scan.fit(secret_scan.labelled_findings())
+    found = secret_scan.judge("we set " + before + value + after, "", forest)
+    start = len("we set " + before)
+    assert [(a, b) for a, b, score in found if score >= secret_scan.THRESHOLD] == [(start, start + len(value))]
+
+
 def test_chat_turns_and_texts_are_found_again(spark):
     rng = random.Random(5)
     parts = ["a", " ", "\\", "###", "</turn>", ":", "\n", " </turn>\n", "### assistant: ", "é"]
