@@ -5,13 +5,16 @@ bytes it must spell out, and a varied mix of tokens.  Text that departs far from
 what is usual in its language is noise, markup or repetition.  The bands are
 taken from all documents of a language: where the densest half of them lies.  A
 source counts by the square root of its documents, so a single large source of
-noise does not become what is usual.
+noise does not become what is usual.  A rare language is judged by what is usual
+in its script, or else in all documents.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,10 +34,11 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
+    "script string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " chars_per_token double, byte_share double, token_entropy double"
 )
-_NAMES = [field.split()[0] for field in MEASURES.split(",")]
+_FIELDS = [field.split()[0] for field in MEASURES.split(",")]
+_NAMES = _FIELDS[1:]
 
 # Accepted range of each fertility measure: spreads below and above the middle
 # of the language, and the least spread that is assumed.
@@ -47,7 +51,8 @@ SOURCE_QUANTILES = 21
 STEPS = 100
 
 # More than there are language codes; keeps the table of bands small enough to
-# send to every task whatever the language column holds.
+# send to every task whatever the language column holds.  Languages beyond it are
+# judged by their script.
 MAX_LANGUAGES = 10_000
 
 
@@ -83,6 +88,26 @@ def load(path: str) -> Fertility:
     return Fertility(path)
 
 
+@lru_cache(maxsize=1)
+def _scripts() -> tuple[list[str], np.ndarray]:
+    """Names of scripts, and the number of each code point's script; 0 is no letter."""
+    numbers, of = {"": 0}, np.zeros(sys.maxunicode + 1, np.uint8)
+    for code in range(sys.maxunicode + 1):
+        if (char := chr(code)).isalpha():
+            # Unicode names of letters begin with their script.
+            script = re.split("[ -]", unicodedata.name(char, ""))[0]
+            of[code] = numbers.setdefault(script if len(numbers) < 255 else "", len(numbers))
+    return list(numbers), of
+
+
+def main_script(text: str) -> str:
+    """The script of most letters in a text; empty without letters."""
+    names, of = _scripts()
+    letters = np.bincount(of[np.frombuffer(text.encode("utf-32-le"), np.uint32)], minlength=len(names))
+    letters[0] = 0
+    return names[int(letters.argmax())]
+
+
 def repeated_words(words: list[str]) -> int:
     """Words inside three-word windows that the text holds twice or more."""
     if len(words) < 4:
@@ -111,7 +136,7 @@ def text_counts(text: str, words: list[str]) -> tuple[int, int, int, int, int]:
 
 
 def measures(vocabulary_path: str):
-    """A column function from texts to their counts and fertility measures."""
+    """A column function from texts to their script, counts and fertility measures."""
 
     @F.pandas_udf(MEASURES)
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -122,47 +147,58 @@ def measures(vocabulary_path: str):
                 texts = rows["text"].tolist()
                 words = [_WORDS.findall(text) for text in texts]
                 counts = [text_counts(*pair) for pair in zip(texts, words, strict=True)]
-                parts += [(*c, *f) for c, f in zip(counts, fertility.measure(words), strict=True)]
-            yield pd.DataFrame(parts, columns=_NAMES)
+                scripts = map(main_script, texts)
+                parts += [(s, *c, *f) for s, c, f in zip(scripts, counts, fertility.measure(words), strict=True)]
+            yield pd.DataFrame(parts, columns=_FIELDS)
 
     return measure
 
 
+def _quantiles(name: str, at: list[float]) -> Column:
+    return F.expr(f"percentile_approx({name}, array({', '.join(f'{q}D' for q in at)}), 10000)").alias(name)
+
+
 def source_points(measured: DataFrame) -> DataFrame:
-    """``(lang, n, *BANDS)``: the usable documents of each source by a few typical ones.
+    """``(lang, script, n, *BANDS)``: the usable documents of each source by a few typical ones.
 
     A source of n documents is given about sqrt(n) rows, evenly spaced quantiles of
     each measure.  The first of them has the number of documents, the others 0.
     """
     at = [(i + 0.5) / SOURCE_QUANTILES for i in range(SOURCE_QUANTILES)]
-    quantiles = [F.percentile_approx(m, at, 10_000).alias(m) for m in BANDS]
-    usable = measured.where(~F.col("base_failed")).groupBy("lang", "source")
+    quantiles = [_quantiles(m, at) for m in BANDS]
+    usable = measured.where(~F.col("base_failed")).groupBy("lang", "script", "source")
     each = usable.agg(F.count(F.lit(1)).alias("n"), *quantiles).withColumn("points", F.ceil(F.sqrt("n")))
     numbered = each.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("points") - 1)).alias("i"))
     place = F.floor((F.col("i") + 0.5) / F.col("points") * SOURCE_QUANTILES).cast("int")
     documents = F.when(F.col("i") == 0, F.col("n")).otherwise(0)
-    return numbered.select("lang", documents.alias("n"), *[F.col(m)[place].alias(m) for m in BANDS])
+    return numbered.select("lang", "script", documents.alias("n"), *[F.col(m)[place].alias(m) for m in BANDS])
 
 
 def _densest_half(name: str) -> Column:
     """``(width, middle)`` of the shortest stretch between percentiles that holds half of the rows."""
     half = STEPS // 2
-    ends = [(F.col(name)[i], F.col(name)[i + half]) for i in range(half + 1)]
-    return F.array_min(F.array(*[F.struct((b - a).alias("width"), ((a + b) / 2).alias("middle")) for a, b in ends]))
+    ends = f"{name}[i + {half}] - {name}[i] AS width, ({name}[i + {half}] + {name}[i]) / 2 AS middle"
+    return F.expr(f"array_min(transform(sequence(0, {half}), i -> struct({ends})))")
 
 
 def fertility_bands(measured: DataFrame) -> DataFrame:
-    """Per language, the accepted range of each fertility measure.
+    """Accepted range of each fertility measure per language, per script and for all.
 
-    A range is the middle of the densest half and a multiple of its width.  Noise
-    widens it little and does not move it as long as it is less than half of what
-    :func:`source_points` gives.  Languages with fewer than ``MIN_DOCUMENTS``
-    usable documents have no bands, and so accept all.
+    ``level`` is lang, script or all, and ``name`` the language or script.  A range
+    is the middle of the densest half and a multiple of its width.  Noise widens
+    it little and does not move it as long as it is less than half of what
+    :func:`source_points` gives.  A range needs ``MIN_DOCUMENTS`` usable documents.
     """
-    percentiles = [F.percentile_approx(m, [i / STEPS for i in range(STEPS + 1)], 10_000).alias(m) for m in BANDS]
-    bands = source_points(measured).groupBy("lang").agg(F.sum("n").alias("n"), *percentiles)
-    bands = bands.where(F.col("n") >= MIN_DOCUMENTS).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    bands = bands.select("lang", *[_densest_half(name).alias(name) for name in BANDS])
+    percentiles = [_quantiles(m, [i / STEPS for i in range(STEPS + 1)]) for m in BANDS]
+    levels = {"lang": F.col("lang"), "script": F.col("script"), "all": F.lit("")}
+    of = F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in levels.items()])
+    points = source_points(measured).select("n", *BANDS, F.inline(of))
+    bands = points.groupBy("level", "name").agg(F.sum("n").alias("n"), *percentiles)
+    # Texts without letters have no script that could show what is usual.
+    bands = bands.where((F.col("n") >= MIN_DOCUMENTS) & ((F.col("level") != "script") | (F.col("name") != "")))
+    # There are fewer scripts than numbers for them, so only languages can be too many.
+    bands = bands.orderBy(F.col("level") == "lang", F.desc("n"), "name").limit(MAX_LANGUAGES)
+    bands = bands.select("level", "name", *[_densest_half(name).alias(name) for name in BANDS])
     ends = []
     for name, (below, above, least) in BANDS.items():
         # Half of a normal distribution lies within 1.349 standard deviations.
@@ -171,7 +207,7 @@ def fertility_bands(measured: DataFrame) -> DataFrame:
             (F.col(name)["middle"] - below * spread).alias(f"{name}_low"),
             (F.col(name)["middle"] + above * spread).alias(f"{name}_high"),
         ]
-    return bands.select(F.col("lang").alias("band_lang"), *ends)
+    return bands.select("level", "name", F.struct(*ends).alias("band"))
 
 
 def judge_documents(docs: DataFrame, vocabulary_path: str, carry: list[str] | None = None) -> DataFrame:
@@ -181,7 +217,8 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, carry: list[str] | No
     the counts, the fertility measures, ``base_failed`` and ``kept``.  Null and
     empty texts have no words and fail the basic rules.  A null language is a
     language of its own.  Repeated rows are judged alike, each on its own.  Without
-    a ``source`` column all documents are of one source.
+    a ``source`` column all documents are of one source.  A table with fewer than
+    ``MIN_DOCUMENTS`` usable documents in all shows nothing usual to judge them by.
     """
     words = F.col("m.n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * words)
@@ -192,14 +229,19 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, carry: list[str] | No
         measures(vocabulary_path)("text").alias("m"),
     ).select("document", "lang", "source", "m.*", failed.alias("base_failed"))
     measured = stored(measured, "quality-measures")
-    bands = F.broadcast(fertility_bands(measured))
+    bands = stored(fertility_bands(measured), "quality-bands")
+    of = {level: bands.where(F.col("level") == level) for level in ("lang", "script", "all")}
+    judged = measured
+    for level in ("lang", "script"):
+        band = of[level].select(F.col("name").alias(level), F.col("band").alias(f"{level}_band"))
+        judged = judged.join(F.broadcast(band), level, "left")
+    judged = judged.join(F.broadcast(of["all"].select(F.col("band").alias("all_band"))), F.lit(True), "left")
+    judged = judged.withColumn("band", F.coalesce("lang_band", "script_band", "all_band"))
     inside = F.lit(True)
     for name in BANDS:
-        within = F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+        within = F.col(name).between(F.col(f"band.{name}_low"), F.col(f"band.{name}_high"))
         inside = inside & F.coalesce(within, F.lit(True))
-    return measured.join(bands, F.col("lang") == F.col("band_lang"), "left").select(
-        "document", *_NAMES, "base_failed", (~F.col("base_failed") & inside).alias("kept")
-    )
+    return judged.select("document", *_NAMES, "base_failed", (~F.col("base_failed") & inside).alias("kept"))
 
 
 def drop_poor_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -50,6 +50,24 @@ def test_large_source_of_noise_is_rejected(spark, vocabulary, prose, share, sour
     assert kept[False] >= 0.8
 
 
+@pytest.mark.parametrize("max_languages", [10_000, 2])
+def test_languages_without_bands_are_judged(spark, vocabulary, prose, monkeypatch, max_languages):
+    monkeypatch.setattr(quality_rules, "MAX_LANGUAGES", max_languages)
+    # Noise made up for the test, in languages of a few documents.
+    noise = [" ".join(w + "%$#*" for w in t.split()) for t in prose[:8]]
+    rows = [(i, "en", t) for i, t in enumerate(prose)] + [(1000 + i, f"x{i % 2}", t) for i, t in enumerate(prose[:8])]
+    rows += [(-1, f"x{i % 2}", t) for i, t in enumerate(noise)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    judged = quality_rules.judge_documents(docs, vocabulary("piece_bpe_32k.model"))
+    assert judged.where("document.doc_id < 0 and kept").count() == 0
+    assert judged.where("document.doc_id >= 1000 and kept").count() >= 6
+
+
+def test_main_script():
+    texts = ["a ü 12 ###", "Привет, x", "漢字 a", "12 %$", ""]
+    assert [quality_rules.main_script(t) for t in texts] == ["LATIN", "CYRILLIC", "CJK", "", ""]
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(2)
     syllables = ["ta", "ri", "mo", "len", "sor", "pa", "ku", "vin", "de"]
