@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -104,7 +105,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _pack_round(open_rows: DataFrame, tasks: int, capacity: int) -> DataFrame:
+def _pack_round(open_rows: DataFrame, tasks: int, capacity: int, number_of_round: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(batches, ignore_index=True) if (batches := list(batches)) else None
         if rows is None or rows.empty:
@@ -120,7 +121,9 @@ def _pack_round(open_rows: DataFrame, tasks: int, capacity: int) -> DataFrame:
         rows["free"] = capacity - filled[bins[of]]
         yield rows
 
-    return open_rows.repartition(tasks, "sequence_id").mapInPandas(run, open_rows.schema)
+    # Dealt anew in each round, or sequences would stay among those of their last task.
+    dealt = open_rows.repartition(tasks, F.xxhash64("sequence_id", F.lit(number_of_round)))
+    return dealt.mapInPandas(run, open_rows.schema)
 
 
 def pack_documents(
@@ -147,13 +150,13 @@ def pack_documents(
     )
     table = stored(numbered, "packing-pieces")
     closed, left, sequences = [], table, None
-    while True:
+    for number_of_round in count():
         n_rows, now = left.agg(F.count(F.lit(1)), F.countDistinct("sequence_id")).first()
         if not n_rows or (sequences is not None and now > 0.99 * sequences):
             break
         sequences = now
         tasks = math.ceil(n_rows / task_items)
-        packed = stored(_pack_round(left, tasks, capacity), "packing-round")
+        packed = stored(_pack_round(left, tasks, capacity, number_of_round), "packing-round")
         if tasks == 1:
             left = packed
             break

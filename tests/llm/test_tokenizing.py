@@ -67,6 +67,16 @@ def test_packing_places_every_token_once(spark, vocabulary, odd_texts, texts, ta
     assert placed["sequence_id"].nunique() <= 1.05 * least + 2
 
 
+def test_underfull_sequences_of_different_tasks_meet(spark, vocabulary):
+    # Two or three documents fill a sequence, so hardly any is closed in its round.
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, "a " * rng.randint(13, 18)) for i in range(400)], "doc_id long, text string")
+    path = vocabulary("word_bpe_49k.json")
+    count = lambda items: packing.pack_documents(docs, path, capacity=41, task_items=items).select("sequence_id").distinct().count()
+    parts, whole = count(4), count(1000)
+    assert parts <= 1.08 * whole, (parts, whole)
+
+
 def test_empty_tables(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode_documents(docs, vocabulary("byte_bpe_50k.tiktoken")).count() == 0
