@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm.text import PieceMemo, pieces, text_chunks
+from sunfleet.llm.text import PieceMemo, hold, pieces, text_chunks
 from sunfleet.sources.tables import read_table
 
 # The split pattern published with the rank files.
@@ -154,12 +153,6 @@ class ByteBPE:
         return b"".join(map(self.token.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> ByteBPE:
-    """One encoder per file and Python worker; its memo serves later tasks too."""
-    return ByteBPE(path)
-
-
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, decoded)`` of every row of ``docs (doc_id, text)``.
 
@@ -169,7 +162,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = load(ranks_path)
+        bpe = hold(ByteBPE, ranks_path)
         for batch in batches:
             for rows in text_chunks(batch):
                 ids = bpe.encode(rows["text"].tolist())

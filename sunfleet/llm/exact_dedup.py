@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunfleet.llm.text import BLANKS, stored
+from sunfleet.llm.text import BLANKS, all_columns, let_go, stored
 from sunfleet.sources.tables import read_table
 
 
@@ -107,6 +107,7 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    let_go()
     live, withdrawn = CuckooIndex(), []
     for batch in batches:
         ids = batch["keep_id"].astype("Int64")
@@ -174,7 +175,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Rows that repeat an id and its text are one document and leave one row.
     """
-    row = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", text_digest().alias("text_sha256"))
+    row = docs.select(F.struct(*all_columns(docs)).alias("document"), "doc_id", text_digest().alias("text_sha256"))
     keepers = live_digests(docs.select("doc_id", text_digest().alias("text_sha256")))
     same = (row["text_sha256"] == keepers["text_sha256"]) & row["doc_id"].eqNullSafe(keepers["keep_id"])
     first = Window.partitionBy(row["text_sha256"]).orderBy(row["doc_id"])

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunfleet.llm.components import connected_components
-from sunfleet.llm.text import stored, text_chunks
+from sunfleet.llm.text import all_columns, let_go, stored, text_chunks
 from sunfleet.sources.tables import read_table
 
 # Documents that one task compares at a time.
@@ -72,6 +72,7 @@ def shingle_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        let_go()
         for batch in batches:
             for rows in text_chunks(batch):
                 out = []
@@ -254,6 +255,7 @@ def _search_groups(rows: DataFrame, words: int, percent: int) -> DataFrame:
         return ((node, nodes[i]) for node, i in zip(nodes, first, strict=True))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        let_go()
         at, group = None, []
 
         def done() -> pd.DataFrame:
@@ -356,7 +358,7 @@ def find_similar(docs: DataFrame, words: int = 5, percent: int = 80, block: int
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the smallest doc_id of each group of similar texts, all columns kept."""
     others = find_similar(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(*all_columns(docs))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,6 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -21,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm.text import PieceMemo, stored, text_chunks
+from sunfleet.llm.text import PieceMemo, hold, stored, text_chunks
 from sunfleet.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -53,16 +52,11 @@ class Tokens:
         return [b"".join(map(known.__getitem__, row)) for row in rows]
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> Tokens:
-    return Tokens(path)
-
-
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: token ids cut to ``capacity``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, end = load(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokens, end = hold(Tokens, tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for rows in text_chunks(batch):
                 out = []

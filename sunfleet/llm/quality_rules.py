@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm.text import PieceMemo, stored, text_chunks
+from sunfleet.llm.text import PieceMemo, all_columns, hold, stored, text_chunks
 from sunfleet.sources.tables import read_table
 
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,11 +83,6 @@ class Fertility:
         return out
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> Fertility:
-    return Fertility(path)
-
-
 @lru_cache(maxsize=1)
 def _scripts() -> tuple[list[str], np.ndarray]:
     """Names of scripts, and the number of each code point's script; 0 is no letter."""
@@ -140,7 +135,7 @@ def measures(vocabulary_path: str):
 
     @F.pandas_udf(MEASURES)
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fertility = load(vocabulary_path)
+        fertility = hold(Fertility, vocabulary_path)
         for batch in batches:
             parts = []
             for rows in text_chunks(batch.to_frame("text")):
@@ -223,7 +218,7 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, carry: list[str] | No
     words = F.col("m.n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * words)
     measured = docs.select(
-        F.struct(*(carry or docs.columns)).alias("document"),
+        F.struct(*(carry or all_columns(docs))).alias("document"),
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce("source" if "source" in docs.columns else F.lit(""), F.lit("")).alias("source"),
         measures(vocabulary_path)("text").alias("m"),

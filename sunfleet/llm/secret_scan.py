@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm.text import text_chunks
+from sunfleet.llm.text import all_columns, text_chunks
 from sunfleet.sources.tables import read_table
 
 # A candidate is a run of at least ``MIN_RUN`` credential characters with a digit
@@ -326,7 +326,7 @@ def redact_secrets(docs: DataFrame, forest: Forest, mark: str = "[SECRET]") -> D
         return pd.Series(out, dtype=object)
 
     redacted = redact("text", "source").alias("text")
-    return docs.select(*[redacted if name == "text" else F.col(f"`{name}`") for name in docs.columns])
+    return docs.select(*[redacted if name == "text" else column for name, column in zip(docs.columns, all_columns(docs), strict=True)])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

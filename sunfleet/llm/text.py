@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sunfleet.session import job_folder
 
@@ -22,6 +24,29 @@ _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 CHUNK_CHARS = 4_000_000
 
 
+T = TypeVar("T")
+
+# The vocabulary that this Python process holds, by who loads it and from where.
+_held: dict[tuple[Callable, str], object] = {}
+
+
+def hold(load: Callable[[str], T], path: str) -> T:
+    """``load(path)``, kept for later tasks of this process until it needs another vocabulary.
+
+    Python workers outlive their tasks and serve all stages of a job, so what
+    each stage keeps would add up.  Only one vocabulary stays, with its memo.
+    """
+    if (load, path) not in _held:
+        _held.clear()
+        _held[load, path] = load(path)
+    return _held[load, path]
+
+
+def let_go() -> None:
+    """Free the held vocabulary; for tasks that need their memory for other things."""
+    _held.clear()
+
+
 def pieces(text: str) -> list[str]:
     """``text`` cut into tokenizer-independent pieces; joined they give it back."""
     return _CUT.split(text)
@@ -38,7 +63,7 @@ class PieceMemo:
 
     ENTRY_BYTES = 250
 
-    def __init__(self, compute: Callable[[list[str]], list], budget: int = 240_000_000):
+    def __init__(self, compute: Callable[[list[str]], list], budget: int = 100_000_000):
         self.compute, self.budget = compute, budget
         self.known: dict[str, object] = {}
         self.old: dict[str, object] = {}
@@ -57,6 +82,11 @@ class PieceMemo:
         return self.known
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df`` by its name, also where the name holds dots or quotes."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def text_chunks(batch: pd.DataFrame, column: str = "text") -> Iterator[pd.DataFrame]:
     """Split a batch into runs of rows holding about ``CHUNK_CHARS`` characters.
 

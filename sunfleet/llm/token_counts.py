@@ -18,7 +18,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunfleet.llm.byte_bpe import SPLIT
-from sunfleet.llm.text import PieceMemo, pieces, text_chunks
+from sunfleet.llm.text import PieceMemo, hold, pieces, text_chunks
 from sunfleet.sources.tables import read_table
 
 _NEVER = 1 << 60
@@ -206,12 +205,6 @@ class TokenCounter:
         ]
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> TokenCounter:
-    """One compiled counter per file and Python worker."""
-    return TokenCounter(path)
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` of every row of ``docs (doc_id, text)``.
 
@@ -221,7 +214,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = load(tokenizer_path)
+        counter = hold(TokenCounter, tokenizer_path)
         for batch in batches:
             for rows in text_chunks(batch):
                 texts = rows["text"].tolist()
