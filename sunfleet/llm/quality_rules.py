@@ -50,11 +50,6 @@ MIN_DOCUMENTS = 30
 SOURCE_QUANTILES = 21
 STEPS = 100
 
-# More than there are language codes; keeps the table of bands small enough to
-# send to every task whatever the language column holds.  Languages beyond it are
-# judged by their script.
-MAX_LANGUAGES = 10_000
-
 
 class Fertility:
     """Pieces of a sentencepiece vocabulary, remembered by word."""
@@ -191,8 +186,6 @@ def fertility_bands(measured: DataFrame) -> DataFrame:
     bands = points.groupBy("level", "name").agg(F.sum("n").alias("n"), *percentiles)
     # Texts without letters have no script that could show what is usual.
     bands = bands.where((F.col("n") >= MIN_DOCUMENTS) & ((F.col("level") != "script") | (F.col("name") != "")))
-    # There are fewer scripts than numbers for them, so only languages can be too many.
-    bands = bands.orderBy(F.col("level") == "lang", F.desc("n"), "name").limit(MAX_LANGUAGES)
     bands = bands.select("level", "name", *[_densest_half(name).alias(name) for name in BANDS])
     ends = []
     for name, (below, above, least) in BANDS.items():
@@ -228,8 +221,9 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, carry: list[str] | No
     of = {level: bands.where(F.col("level") == level) for level in ("lang", "script", "all")}
     judged = measured
     for level in ("lang", "script"):
+        # A language column may hold anything, so Spark decides by the size of the bands how to join them.
         band = of[level].select(F.col("name").alias(level), F.col("band").alias(f"{level}_band"))
-        judged = judged.join(F.broadcast(band), level, "left")
+        judged = judged.join(band, level, "left")
     judged = judged.join(F.broadcast(of["all"].select(F.col("band").alias("all_band"))), F.lit(True), "left")
     judged = judged.withColumn("band", F.coalesce("lang_band", "script_band", "all_band"))
     inside = F.lit(True)
