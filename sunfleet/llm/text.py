@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 
 # Characters of text that are worked on at a time within one Arrow batch.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 
 T = TypeVar("T")
@@ -37,7 +38,7 @@ def hold(load: Callable[[str], T], path: str) -> T:
     each stage keeps would add up.  Only one vocabulary stays, with its memo.
     """
     if (load, path) not in _held:
-        _held.clear()
+        let_go()
         _held[load, path] = load(path)
     return _held[load, path]
 
@@ -45,6 +46,7 @@ def hold(load: Callable[[str], T], path: str) -> T:
 def let_go() -> None:
     """Free the held vocabulary; for tasks that need their memory for other things."""
     _held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def pieces(text: str) -> list[str]:
@@ -63,7 +65,7 @@ class PieceMemo:
 
     ENTRY_BYTES = 250
 
-    def __init__(self, compute: Callable[[list[str]], list], budget: int = 100_000_000):
+    def __init__(self, compute: Callable[[list[str]], list], budget: int = 60_000_000):
         self.compute, self.budget = compute, budget
         self.known: dict[str, object] = {}
         self.old: dict[str, object] = {}

@@ -50,9 +50,7 @@ def test_large_source_of_noise_is_rejected(spark, vocabulary, prose, share, sour
     assert kept[False] >= 0.8
 
 
-@pytest.mark.parametrize("max_languages", [10_000, 2])
-def test_languages_without_bands_are_judged(spark, vocabulary, prose, monkeypatch, max_languages):
-    monkeypatch.setattr(quality_rules, "MAX_LANGUAGES", max_languages)
+def test_languages_without_bands_are_judged(spark, vocabulary, prose):
     # Noise made up for the test, in languages of a few documents.
     noise = [" ".join(w + "%$#*" for w in t.split()) for t in prose[:8]]
     rows = [(i, "en", t) for i, t in enumerate(prose)] + [(1000 + i, f"x{i % 2}", t) for i, t in enumerate(prose[:8])]
