@@ -16,20 +16,11 @@ DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 CLOCK_12H_PATTERN = r"^([0-9]{1,2}):([0-9]{2})\s*([AaPp][Mm])$"
 CLOCK_24H_PATTERN = r"^([0-9]{1,2}):([0-9]{2})$"
 
-# HTML character references decoded in page cells: the named ones that
-# occur in table text, and the no-break space in its numeric forms.
-HTML_ENTITIES = [
-    ("&nbsp;", "\u00a0"),
-    ("&#160;", "\u00a0"),
-    ("&#xa0;", "\u00a0"),
-    ("&#xA0;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
+# Named HTML character references that occur in table text.
+HTML_ENTITIES = {"&nbsp;": "\u00a0", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+
+# A character reference by decimal or hexadecimal number.
+NUMBERED_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 
 def decimal_or_null(text: Column) -> Column:
@@ -55,12 +46,26 @@ def _suffix_regex(unit: str) -> str:
     return escaped + "$"
 
 
+def decode_entities(text: Column) -> Column:
+    """Replace HTML character references by the characters they stand for."""
+
+    def character(number: Column) -> Column:
+        digits = F.when(number.rlike("^[xX]"), F.substr(number, F.lit(2))).otherwise(F.conv(number, 10, 16))
+        return F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+
+    numbers = F.array_distinct(F.regexp_extract_all(text, F.lit(NUMBERED_ENTITY), 1))
+    decoded = F.aggregate(
+        numbers, text, lambda out, number: F.replace(out, F.concat(F.lit("&#"), number, F.lit(";")), character(number))
+    )
+    for entity, char in HTML_ENTITIES.items():
+        decoded = F.replace(decoded, F.lit(entity), F.lit(char))
+    return F.when(F.contains(text, F.lit("&")), decoded).otherwise(text)
+
+
 def clean_cell_text(cell: Column) -> Column:
     """Visible text of a table cell: tags removed, entities decoded,
     outer white space (including no-break space) trimmed."""
-    text = F.regexp_replace(cell, r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
+    text = decode_entities(F.regexp_replace(cell, r"<[^>]*>", ""))
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 

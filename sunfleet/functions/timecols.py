@@ -57,9 +57,9 @@ def utc_offset_seconds(tz: Column, at: str = "2025-01-01 00:00:00") -> Column:
     The fleet's zones keep no daylight saving, so one offset per plant holds
     all year.  An unknown zone name gives null.
     """
-    ref = F.expr(f"TIMESTAMP_NTZ'{at}'")
-    local = F.convert_timezone(F.lit("UTC"), tz, ref)
-    return (F.timestamp_diff("SECOND", ref, local)).cast("bigint")
+    local = F.try_to_timestamp(F.concat(F.lit(f"{at} "), tz), F.lit("yyyy-MM-dd HH:mm:ss VV"))
+    utc = F.to_timestamp(F.lit(f"{at} UTC"), "yyyy-MM-dd HH:mm:ss VV")
+    return F.timestamp_diff("SECOND", local, utc).cast("bigint")
 
 
 def bucket_start(ts: Column, width_s: int, offset_s: Column | int = 0) -> Column:

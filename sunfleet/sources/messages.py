@@ -1,14 +1,15 @@
 """Pushed JSON reading messages → typed reading rows, with validation.
 
-Bodies are parsed once into Spark's VARIANT binary form.  The variant keeps
-each value's JSON type, so "is Datetime a JSON integer" and "is this measure
-a number or a string" are exact checks done in the JVM, with no Python.
+Bodies are parsed once, with the values left as variants.  These keep each value's
+JSON type, so "is Datetime a JSON integer" and "is this measure a number or a
+string" are exact checks done in the JVM, with no Python.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, VariantType
 
 from sunfleet.functions.numeric import finite_or_null
 from sunfleet.functions.parsing import decimal_or_null
@@ -22,54 +23,46 @@ MAX_MILLIS = (2**63 - 1) // 1000
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f'$["{key}"]', "variant")
+# Each value keeps its JSON type; keys that are not named here are skipped.
+_BODY = StructType([StructField(key, VariantType()) for key in (RECORD_TIME_KEY, *RECORD_KEYS)])
+_WRAPPED = StructType([StructField("body", _BODY), StructField("end", LongType())])
 
 
-def _is_number(type_name: Column) -> Column:
-    return type_name.isin(*_NUMERIC_TYPES) | type_name.startswith("DECIMAL")
-
-
-def json_measure(v: Column, key: str) -> Column:
+def json_measure(value: Column) -> Column:
     """A measure value: a JSON number as is; a JSON string that is a decimal
     number once commas are removed; anything else (null, missing, other
     text, non-finite) → null."""
-    x = _field(v, key)
-    kind = F.schema_of_variant(x)
-    as_number = F.when(_is_number(kind), F.try_variant_get(x, "$", "double"))
-    as_text = F.when(
-        kind == "STRING",
-        decimal_or_null(F.regexp_replace(F.try_variant_get(x, "$", "string"), ",", "")),
-    )
-    return finite_or_null(F.coalesce(as_number, as_text))
+    kind = F.schema_of_variant(value)
+    text = F.regexp_replace(F.try_variant_get(value, "$", "string"), ",", "")
+    is_number = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
+    number = F.when(kind == "STRING", decimal_or_null(text)).when(is_number, F.try_variant_get(value, "$", "double"))
+    return finite_or_null(number)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Adds ``reason`` (null when valid), ``ts`` and the eight measures.
 
     Invalid bodies are kept with ``reason`` 'bad_json' (not a complete JSON
-    object) or 'bad_datetime' (Datetime missing or not a JSON integer).
+    object) or 'bad_datetime' (Datetime missing or not a JSON integer).  Of a key
+    that a body names twice the last value counts.
     """
-    # A body with a key twice is valid JSON; the last value counts.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value.  Read as the only entry of an array,
-    # a body with anything behind its object is invalid or has a second entry.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    v = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
-    is_object = F.col("body").rlike(r"^\s*\{(?s:.*)\}\s*$")
-    dt = _field(F.col("_v"), RECORD_TIME_KEY)
-    dt_kind = F.schema_of_variant(dt)
-    millis = F.try_variant_get(dt, "$", "bigint")
-    integer_dt = dt_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & millis.between(-MAX_MILLIS, MAX_MILLIS)
+    # The parser stops after the first value.  So a body is read as part of an object
+    # that ends with a checksum of it: one that closes the object itself loses that end.
+    checksum = F.xxhash64("body")
+    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"end":'), checksum.cast("string"), F.lit("}"))
+    # Behind a generator the body is parsed once, whatever is filtered by the result.
+    parsed = messages.select("*", F.explode_outer(F.array(F.from_json(wrapped, _WRAPPED))).alias("_json"))
+    value = F.col("_json.body")
+    kind = F.schema_of_variant(value[RECORD_TIME_KEY])
+    millis = F.try_variant_get(value[RECORD_TIME_KEY], "$", "bigint")
+    integer_time = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & millis.between(-MAX_MILLIS, MAX_MILLIS)
     reason = (
-        F.when(F.col("_v").isNull() | ~is_object, F.lit("bad_json"))
-        .when(~F.coalesce(integer_dt, F.lit(False)), F.lit("bad_datetime"))
+        F.when(value.isNull() | ~F.col("_json.end").eqNullSafe(checksum), F.lit("bad_json"))
+        .when(~F.coalesce(integer_time, F.lit(False)), F.lit("bad_datetime"))
     )
-    parsed = messages.withColumn("_v", v).withColumn("reason", reason)
-    cols = {"ts": F.when(F.col("reason").isNull(), ntz_from_millis(millis))}
-    for key, name in RECORD_KEYS.items():
-        cols[name] = F.when(F.col("reason").isNull(), json_measure(F.col("_v"), key))
-    return parsed.withColumns(cols).drop("_v")
+    valid = F.col("reason").isNull()
+    typed = {name: F.when(valid, json_measure(value[key])) for key, name in RECORD_KEYS.items()}
+    return parsed.withColumn("reason", reason).withColumns({"ts": F.when(valid, ntz_from_millis(millis)), **typed}).drop("_json")
 
 
 def valid_message_rows(messages: DataFrame) -> DataFrame:

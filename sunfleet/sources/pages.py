@@ -17,8 +17,16 @@ from sunfleet.sources.tables import spread_for_cpu
 
 # Opening tag of a table whose id attribute is exactly "tb".
 TB_OPEN = r"(?i:<table\s(?:[^>]*\s)?id)\s*=\s*(?:\"tb\"|'tb'|tb(?=[\s/>]))[^>]*>"
-# That table's inner HTML, up to its end tag (or the end of a cut-off page).
-TB_BODY = r"(?s)" + TB_OPEN + r"(.*?)(?:(?i:</table)\s*>|$)"
+# Text and tags other than those of tables, and whole tables up to this many levels deep.
+_NO_TABLE = r"[^<]*+(?:<(?!/?(?i:table)\b)[^<]*+)*+"
+_DEPTH = 4
+_NESTED = _NO_TABLE
+for _ in range(_DEPTH):
+    _NESTED = rf"{_NO_TABLE}(?:(?i:<table)\b{_NESTED}(?i:</table)\s*>{_NO_TABLE})*+"
+# That table's inner HTML, up to its own end tag (or the end of a cut-off page).
+TB_BODY = TB_OPEN + rf"({_NESTED})"
+# A table inside a cell.  What it holds are no rows and cells of the table around it.
+INNER_TABLE = rf"(?i:<table)\b{_NESTED}(?i:</table)\s*>"
 COMMENT = r"(?s)<!--.*?-->"
 # One table row's inner HTML; a row ends where the next one starts.
 TR_BODY = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
@@ -54,7 +62,7 @@ def table_rows(pages: DataFrame) -> DataFrame:
     cleaned cell texts, keeping only rows with at least one non-empty cell.
     """
     pages = pages.withColumn("html", F.regexp_replace("html", COMMENT, ""))
-    body = F.regexp_extract("html", TB_BODY, 1)
+    body = F.regexp_replace(F.regexp_extract("html", TB_BODY, 1), INNER_TABLE, "")
     raw_rows = F.regexp_extract_all(body, F.lit(TR_BODY), 1)
     cells = F.transform(
         raw_rows, lambda r: F.transform(F.regexp_extract_all(r, F.lit(TD_BODY), 1), clean_cell_text)

@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from sunfleet.functions.timecols import utc_offset_seconds
 from sunfleet.plans.statistics import _bin, pearson_matrix
 from sunfleet.sources.messages import parse_messages
 from sunfleet.sources.pages import table_rows
@@ -20,7 +21,11 @@ BODIES = [
     ('{"Datetime": 1000, "Note": 1, "Note": 2}', None),
     ('[{"Datetime": 1000}]', "bad_json"),
     ('{"Datetime": 10', "bad_json"),
+    ('{"Datetime": 1000}] x}', "bad_json"),
+    ('{"Datetime": 1000}],[{"Datetime": 2}', "bad_json"),
+    ('{"Datetime": 1000},"end":1} {', "bad_json"),
     ('{"Datetime": "1000"}', "bad_datetime"),
+    (None, "bad_json"),
     ('{"Power(W)": 5}', "bad_datetime"),
 ]
 
@@ -37,6 +42,12 @@ def test_message_reasons(spark):
         ('<table id="TB"><tr><td>no</td></tr></table><table id="tb"><tr><td>yes</td></tr></table>', [["yes"]]),
         ('<!-- <table id="tb"><tr><td>old</td></tr></table> --><TABLE ID="tb"><tr><td>new</td></tr></TABLE>', [["new"]]),
         ('<table id="other"><tr><td>x</td></tr></table>', []),
+        (
+            '<table id="tb"><tr><td>a<table><tr><td>in</td></tr><tr><td><table></table></td></tr></table></td></tr>'
+            '<tr><td>b</td></tr></table><table><tr><td>after</td></tr></table>',
+            [["a"], ["b"]],
+        ),
+        ('<table id="tb"><tr><td>9&#58;05</td><td>&#x4e2d;&#20013;</td><td>&amp;#58; &lt;</td></tr>', [["9:05", "中中", "&#58; <"]]),
     ],
 )
 def test_the_right_table_is_read(spark, html, cells):
@@ -44,6 +55,12 @@ def test_the_right_table_is_read(spark, html, cells):
     assert row.rows == cells and row.has_table == bool(cells)
 
 
+def test_unknown_time_zone_has_no_offset(spark):
+    zones = [("Asia/Tokyo", 32400), ("America/Bogota", -18000), ("UTC", 0), ("Mars/Olympus", None), ("", None), (None, None)]
+    df = spark.createDataFrame([(tz,) for tz, _ in zones], "tz string")
+    assert [r[0] for r in df.select(utc_offset_seconds(F.col("tz"))).collect()] == [offset for _, offset in zones]
+
+
 def test_constant_column_has_no_correlation(spark):
     rows = [(1, 27.3, float(i)) for i in range(500)]
     df = spark.createDataFrame(rows, "site_id long, a double, b double").repartition(7)
