@@ -86,10 +86,13 @@ def classify(df: DataFrame) -> DataFrame:
 
 def underperforming_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Each plant's three-hour intervals against the simulator, with factor and class."""
-    buckets = plant_buckets(spark, root).select(
-        "site_id", "ts", "n_readings", F.col("power_w").alias("actual_w")
-    )
-    expected = expected_from_simulator(spark, root).select("site_id", "ts", "expected_w")
+    return compare_intervals(plant_buckets(spark, root), expected_from_simulator(spark, root))
+
+
+def compare_intervals(buckets: DataFrame, expected: DataFrame) -> DataFrame:
+    """Intervals with readings against ``expected (site_id, ts, expected_w)``, with factor and class."""
+    buckets = buckets.select("site_id", "ts", "n_readings", F.col("power_w").alias("actual_w"))
+    expected = expected.select("site_id", "ts", "expected_w")
     return classify(buckets.join(expected, ["site_id", "ts"])).select(
         "site_id", "ts", "n_readings", "actual_w", "expected_w", "performance_factor", "performance_class"
     )

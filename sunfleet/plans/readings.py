@@ -10,12 +10,18 @@ repeat across pages, batches and feeds is resolved in ONE aggregation on
   missing from the register take the pushed row.
 
 The result does not depend on the order in which pages and batches arrive.
+
+Analyses parse the landed pages and messages, unless the session names a store of
+loaded readings in ``spark.sunfleet.store``; they then start from what it holds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType, DoubleType, IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType,
+)
 
 from sunfleet.operators.dedupe import best_per_key
 from sunfleet.schemas import MEASURES, READING_COLUMNS
@@ -28,9 +34,29 @@ from sunfleet.sources.pages import (
     table_rows,
     typed_cells,
 )
+from sunfleet.sources.stores import KeyedTable
 from sunfleet.sources.tables import read_table
 
 
+PAGE_COLUMNS = ["page_id", "site_id", "day", "fetched_at", "http_status", "html"]
+
+STORE_SETTING = "spark.sunfleet.store"
+
+# The stored readings: the winning version of each, with what it won by.
+READINGS = KeyedTable(("site_id", "ts"), ("preferred", "arrived_at", "seq"))
+VERSION_SCHEMA = StructType(
+    [
+        StructField("site_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("preferred", IntegerType()),
+        StructField("arrived_at", TimestampType()),
+        StructField("seq", LongType()),
+        *[StructField(name, DoubleType()) for name in MEASURES],
+        StructField("day", DateType()),
+    ]
+)
+
+
 def fill_readings(df: DataFrame) -> DataFrame:
     """Missing measures → 0, then ``net_export_kwh = energy − energy used``."""
     filled = df.na.fill(0.0, subset=MEASURES)
@@ -60,17 +86,8 @@ def page_readings(spark: SparkSession, root: str) -> DataFrame:
     return fill_readings(page_readings_unfilled(spark, root))
 
 
-def page_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of landed pages and table rows that yield no readings.
-
-    Page-level reasons ('http_status', 'no_table', 'no_rows') have a null
-    ``row_no``; rows with an invalid date or clock are 'bad_time' with their
-    1-based position among the page's non-empty rows.
-    """
-    pages = read_table(spark, root, "daily_pages").select(
-        "page_id", "site_id", "day", "fetched_at", "http_status", "html"
-    )
-    tabled = table_rows(pages)
+def page_faults(tabled: DataFrame) -> DataFrame:
+    """Pages and table rows of :func:`table_rows` that yield no readings, with the reason."""
     page_level = tabled.select(
         "page_id",
         "site_id",
@@ -87,6 +104,16 @@ def page_rejects(spark: SparkSession, root: str) -> DataFrame:
     return page_level.unionByName(bad_rows)
 
 
+def page_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of landed pages and table rows that yield no readings.
+
+    Page-level reasons ('http_status', 'no_table', 'no_rows') have a null
+    ``row_no``; rows with an invalid date or clock are 'bad_time' with their
+    1-based position among the page's non-empty rows.
+    """
+    return page_faults(table_rows(read_table(spark, root, "daily_pages").select(*PAGE_COLUMNS)))
+
+
 def message_readings_unfilled(spark: SparkSession, root: str) -> DataFrame:
     rows = message_rows(spark, root)
     return best_per_key(rows, ["site_id", "ts"], ["received_at", "batch_id"], MEASURES)
@@ -109,14 +136,13 @@ def first_arrival_readings(spark: SparkSession, root: str) -> DataFrame:
     return fill_readings(best)
 
 
-def fleet_reading_versions(spark: SparkSession, root: str) -> DataFrame:
+def merge_feeds(page_rows: DataFrame, message_rows: DataFrame, sites: DataFrame) -> DataFrame:
     """The winning row per (site_id, ts) across both feeds, with what it won by.
 
     ``preferred`` tells whether it came by the plant's own feed, ``arrived_at``
     and ``seq`` when; measures are not yet zero-filled.
     """
-    feeds = read_table(spark, root, "plant_sites").select("site_id", "feed")
-    pages = page_rows(spark, root).select(
+    pages = page_rows.select(
         "site_id",
         "ts",
         F.lit("page").alias("source"),
@@ -124,7 +150,7 @@ def fleet_reading_versions(spark: SparkSession, root: str) -> DataFrame:
         F.col("page_id").alias("seq"),
         *MEASURES,
     )
-    pushed = message_rows(spark, root).select(
+    pushed = message_rows.select(
         "site_id",
         "ts",
         F.lit("json").alias("source"),
@@ -132,7 +158,7 @@ def fleet_reading_versions(spark: SparkSession, root: str) -> DataFrame:
         F.col("batch_id").alias("seq"),
         *MEASURES,
     )
-    both = pages.unionByName(pushed).join(feeds, "site_id", "left")
+    both = pages.unionByName(pushed).join(sites.select("site_id", "feed"), "site_id", "left")
     page_fed = F.coalesce(F.col("feed") == "page", F.lit(False))
     preferred = F.when((F.col("source") == "page") == page_fed, 1).otherwise(0)
     ranked = both.withColumn("preferred", preferred)
@@ -140,9 +166,17 @@ def fleet_reading_versions(spark: SparkSession, root: str) -> DataFrame:
     return best_per_key(ranked, ["site_id", "ts"], order, [*order, *MEASURES])
 
 
+def stored_readings(spark: SparkSession, store: str, parts: list[str] | None = None, days: list | None = None) -> DataFrame:
+    """Readings that were loaded into ``store``, not yet zero-filled; those of some days or an earlier time on request."""
+    return READINGS.read(spark, f"{store}/readings", VERSION_SCHEMA, parts, days).select("site_id", "ts", *MEASURES)
+
+
 def fleet_readings_unfilled(spark: SparkSession, root: str) -> DataFrame:
     """One row per (site_id, ts) across both feeds, measures not yet zero-filled."""
-    return fleet_reading_versions(spark, root).select("site_id", "ts", *MEASURES)
+    if store := spark.conf.get(STORE_SETTING, None):
+        return stored_readings(spark, store)
+    sites = read_table(spark, root, "plant_sites")
+    return merge_feeds(page_rows(spark, root), message_rows(spark, root), sites).select("site_id", "ts", *MEASURES)
 
 
 def fleet_readings(spark: SparkSession, root: str) -> DataFrame:

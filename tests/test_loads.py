@@ -1,11 +1,15 @@
 """Stored tables: repeated loads change nothing, later ones only their own rows."""
 
 import datetime as dt
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from sunfleet.operators.dims import plant_clocks
 from sunfleet.plans import loads, performance, readings, weather
+from sunfleet.sources import records
 from sunfleet.sources.stores import KeyedTable
 
 SCHEMA = "site_id long, day date, ts timestamp_ntz, run int, value double"
@@ -25,24 +29,116 @@ def current(df):
     return sorted(((r.site_id, (r.ts - DAY).days, r.run, r.value) for r in df.collect()), key=str)
 
 
-def test_merge_replaces_only_its_keys(spark, tmp_path):
+def merged(table, spark, rows, path):
+    df = spark.createDataFrame(rows, SCHEMA)
+    table.merge(df, path)
+    return current(table.read(spark, path, df.schema))
+
+
+def test_merge_adds_only_rows_that_win(spark, tmp_path):
     table, path = KeyedTable(("site_id", "ts"), ("run",)), str(tmp_path / "table")
-    first = spark.createDataFrame([at(1, 0, 1, 1.0), at(1, 1, 1, None), at(None, 0, 1, float("nan"))], SCHEMA)
-    table.merge(first, path)
+    first = [at(1, 0, 1, 1.0), at(1, 1, 1, None), at(None, 0, 1, float("nan"))]
+    merged(table, spark, first, path)
     before = files(path)
-    table.merge(first, path)
+    merged(table, spark, first, path)
     assert files(path).keys() == before.keys()
-    late = spark.createDataFrame([at(1, 0, 0, 5.0), at(1, 1, 2, 6.0), at(2, 1, 1, 7.0)], SCHEMA)
-    got = current(table.merge(late, path))
+    got = merged(table, spark, [at(1, 0, 0, 5.0), at(1, 1, 2, 6.0), at(2, 1, 1, 7.0)], path)
     assert [r for r in got if r[0]] == [(1, 0, 1, 1.0), (1, 1, 2, 6.0), (2, 1, 1, 7.0)] and len(got) == 4
     assert before.items() <= files(path).items()
+    # An older version is not stored again, however often it is loaded.
+    after = files(path)
+    merged(table, spark, [at(1, 0, 0, 5.0)], path)
+    assert files(path).keys() == after.keys()
 
 
 def test_merge_without_order_takes_the_later_load(spark, tmp_path):
     table, path = KeyedTable(("site_id", "ts")), str(tmp_path / "table")
     for value in (1.0, 2.0, 1.0):
-        got = table.merge(spark.createDataFrame([at(1, 0, 0, value)], SCHEMA), path)
-        assert current(got) == [(1, 0, 0, value)]
+        assert merged(table, spark, [at(1, 0, 0, value)], path) == [(1, 0, 0, value)]
+
+
+def test_whole_parts_take_the_place_of_loads(spark, tmp_path):
+    table, path = KeyedTable(("site_id", "ts"), ("run",), newest=False, merge_parts=3), str(tmp_path / "table")
+    for run in range(9, 2, -1):
+        got = merged(table, spark, [at(1, 0, run, float(run)), at(2, run, run, 0.0)], path)
+        assert got[0] == (1, 0, run, float(run)) and len(got) == 11 - run
+    parts = table.parts(spark, path)
+    assert len(parts) <= 3 and len(table.superseded(spark, path)) >= 7
+    # A load that was stopped has no mark of completion and is not read.
+    torn = Path(path) / "part=n00000099-torn"
+    spark.createDataFrame([at(1, 0, 1, 1.0)], SCHEMA).write.partitionBy("day").parquet(str(torn))
+    (torn / "_SUCCESS").unlink()
+    assert table.parts(spark, path) == parts
+
+
+TABLES = ["daily_pages", "reading_messages", "plant_sites", "scrape_runs", "simulator_output"]
+
+
+def land(spark, source, root, keep):
+    """Copy the tables under ``source`` to ``root`` with the pages and messages that ``keep`` selects."""
+    for name in TABLES:
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        arrived = {"daily_pages": "fetched_at", "reading_messages": "received_at"}.get(name)
+        (rows.where(keep(F.col(arrived))) if arrived else rows).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def by_key(df):
+    return {(r.site_id, r.ts): r for r in df.collect()}
+
+
+def test_refresh_reports_what_changed_and_equals_a_rebuild(spark, odd, tmp_path):
+    since = dt.datetime(2025, 6, 12)
+    store, early = str(tmp_path / "store"), str(tmp_path / "early")
+    land(spark, odd, early, lambda arrived: arrived < since)
+    old, now = (by_key(readings.fleet_readings(spark, root)) for root in (early, odd))
+    was, whole = (by_key(performance.underperforming_intervals(spark, root)) for root in (early, odd))
+    offsets = {r.site_id: r.offset_s or 0 for r in plant_clocks(spark.read.parquet(f"{odd}/plant_sites.parquet")).collect()}
+
+    def interval(site, ts):
+        offset = dt.timedelta(seconds=offsets.get(site, 0) % 10800)
+        return site, ts - (ts - offset - dt.datetime(1970, 1, 1)) % dt.timedelta(hours=3)
+
+    new = Counter(interval(*key) for key in now.keys() - old.keys())
+    altered = Counter(interval(*key) for key in now.keys() & old.keys() if now[key] != old[key])
+    want = {
+        key: (new[key], altered[key], was[key].actual_w if key in was else None, whole[key].actual_w, whole[key].performance_class)
+        for key in (new | altered).keys() & whole.keys()
+    }
+    loads.refresh_comparison(spark, odd, store, since)
+    got = by_key(loads.comparison_refresh(spark, odd, store))
+    told = {key: (r.n_new, r.n_altered, r.old_actual_w, r.actual_w, r.performance_class) for key, r in got.items()}
+    assert told.keys() == want.keys() and len(want) > 10
+    for key, values in want.items():
+        assert told[key] == pytest.approx(values) if None not in values else told[key][:2] == values[:2], key
+    # Both stored tables equal a full rebuild, and analyses may start from the readings.
+    assert by_key(readings.fill_readings(readings.stored_readings(spark, store))) == now
+    kept = by_key(loads.stored_comparison(spark, store))
+    assert {k: (r.n_readings, r.performance_class) for k, r in kept.items()} == {
+        k: (r.n_readings, r.performance_class) for k, r in whole.items()
+    }
+    published = records.read_csv_archive(spark, f"{store}/archive").count()
+    assert published == len(old) + sum(new.values()) + sum(altered.values())
+    stored = files(store)
+    assert loads.comparison_refresh(spark, odd, store).isEmpty()
+    assert {p for p in files(store).keys() - stored.keys() if "compared" not in str(p)} == set()
+    spark.conf.set(readings.STORE_SETTING, store)
+    try:
+        assert by_key(readings.fleet_readings(spark, "nowhere")) == now
+    finally:
+        spark.conf.unset(readings.STORE_SETTING)
+
+
+def test_each_source_is_read_once(spark, odd, tmp_path):
+    store, again = str(tmp_path / "store"), str(tmp_path / "again")
+    want = by_key(loads.load_readings(spark, odd, store))
+    rejected = spark.read.parquet(f"{store}/rejected-pages").count(), spark.read.parquet(f"{store}/rejected-messages").count()
+    assert rejected == (readings.page_rejects(spark, odd).count(), readings.message_rejects(spark, odd).count())
+    # The same pages and messages, their text made unreadable for the test.
+    land(spark, odd, again, lambda arrived: F.lit(True))
+    for name, text in [("daily_pages", "html"), ("reading_messages", "body")]:
+        spark.read.parquet(f"{odd}/{name}.parquet").withColumn(text, F.lit("?")).write.mode("overwrite").parquet(f"{again}/{name}.parquet")
+    assert by_key(loads.load_readings(spark, again, store)) == want
+    assert spark.read.parquet(f"{store}/rejected-messages").count() == rejected[1]
 
 
 @pytest.mark.parametrize(
