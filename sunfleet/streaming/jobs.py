@@ -11,9 +11,10 @@
   expectation and classifies it.
 * ``run_status_stream``: a per-plant status board updated in place.
 
-Every sink is a ``foreachBatch`` writer that overwrites one folder per batch
-id, so a batch replayed after a restart replaces its own output: together
-with the checkpoint, a restart neither loses nor repeats rows.  Production
+Readings and the status board are merged into stored tables, which take nothing
+from rows that they hold already; the other sinks overwrite one folder per batch id.
+So a batch that is replayed after a restart changes nothing: together with the
+checkpoint, a restart neither loses nor repeats rows.  Production
 runs use a 10-minute processing-time trigger; the query functions run to
 completion with ``availableNow`` and read the resulting tables back.
 """
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
 from sunfleet.functions.timecols import ntz_from_micros, wall_to_instant
 from sunfleet.operators.dedupe import best_per_key
@@ -32,6 +34,7 @@ from sunfleet.plans.readings import fill_readings
 from sunfleet.schemas import MEASURES, READING_COLUMNS, READING_MESSAGES_SCHEMA
 from sunfleet.session import job_folder
 from sunfleet.sources.messages import parse_messages
+from sunfleet.sources.stores import KeyedTable
 from sunfleet.sources.tables import read_table, table_path
 
 LATENESS = "3 days"
@@ -39,6 +42,29 @@ PRODUCTION_TRIGGER = {"processingTime": "10 minutes"}
 COMPLETE_TRIGGER = {"availableNow": True}
 
 
+# The first copy of each reading to arrive, and each plant's line on the status board.
+ARRIVALS = KeyedTable(("site_id", "event_time"), ("received_at", "batch_id"), newest=False)
+ARRIVAL_SCHEMA = StructType(
+    [
+        StructField("site_id", LongType()),
+        StructField("event_time", TimestampType()),
+        StructField("received_at", TimestampType()),
+        StructField("batch_id", LongType()),
+        *[StructField(name, DoubleType()) for name in MEASURES],
+        StructField("day", DateType()),
+    ]
+)
+BOARD = KeyedTable(("site_id",), by=None)
+BOARD_SCHEMA = StructType(
+    [
+        StructField("site_id", LongType()),
+        StructField("n_messages", LongType()),
+        StructField("last_ts", TimestampNTZType()),
+        StructField("last_received_at", TimestampType()),
+    ]
+)
+
+
 def message_stream(spark: SparkSession, root: str) -> DataFrame:
     """The landed message table under ``root`` as a stream, with the explicit schema.
 
@@ -61,6 +87,13 @@ def _batch_writer(path: str):
     return write
 
 
+def _merger(table: KeyedTable, path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, path)
+
+    return write
+
+
 def run_reading_stream(
     spark: SparkSession, messages: DataFrame, out: str, trigger: dict | None = None
 ) -> list:
@@ -76,7 +109,7 @@ def run_reading_stream(
         .withWatermark("event_time", LATENESS)
         .groupBy("site_id", "event_time")
         .agg(F.min(F.struct("received_at", "batch_id", *MEASURES)).alias("first"))
-        .select("site_id", "event_time", "first.*")
+        .select("site_id", "event_time", "first.*", F.to_date(ntz_from_micros(F.unix_micros("event_time"))).alias("day"))
     )
     q_rejects = (
         rejects.writeStream.foreachBatch(_batch_writer(f"{out}/quarantine"))
@@ -86,7 +119,7 @@ def run_reading_stream(
     )
     q_readings = (
         first.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(f"{out}/accepted"))
+        .foreachBatch(_merger(ARRIVALS, f"{out}/accepted"))
         .option("checkpointLocation", f"{out}/_checkpoints/accepted")
         .trigger(**trigger)
         .start()
@@ -95,12 +128,9 @@ def run_reading_stream(
 
 
 def accepted_readings(spark: SparkSession, out: str) -> DataFrame:
-    """The readings table the reading stream appended to, one row per plant and time."""
-    raw = spark.read.parquet(f"{out}/accepted").withColumn(
-        "ts", ntz_from_micros(F.unix_micros("event_time"))
-    )
-    first = best_per_key(raw, ["site_id", "ts"], ["received_at", "batch_id"], MEASURES, newest=False)
-    return fill_readings(first)
+    """The readings table that the reading stream merges into, one row per plant and time."""
+    first = ARRIVALS.read(spark, f"{out}/accepted", ARRIVAL_SCHEMA)
+    return fill_readings(first.withColumn("ts", ntz_from_micros(F.unix_micros("event_time"))))
 
 
 def _await(queries: list) -> None:
@@ -185,9 +215,7 @@ def stream_performance(spark: SparkSession, root: str) -> DataFrame:
     stage = job_folder(spark, "stream-performance")
     _await(run_reading_stream(spark, message_stream(spark, root), stage, COMPLETE_TRIGGER))
     accepted = (
-        spark.readStream.schema(
-            spark.read.parquet(f"{stage}/accepted").schema
-        )
+        spark.readStream.schema(ARRIVAL_SCHEMA)
         .parquet(f"{stage}/accepted")
         .select(
             "site_id",
@@ -213,12 +241,9 @@ def run_status_stream(spark: SparkSession, messages: DataFrame, out: str, trigge
         F.max("received_at").alias("last_received_at"),
     )
 
-    def replace_board(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/board/batch={batch_id}")
-
     return (
         status.writeStream.outputMode("complete")
-        .foreachBatch(replace_board)
+        .foreachBatch(_merger(BOARD, f"{out}/board"))
         .option("checkpointLocation", f"{out}/_checkpoints/status")
         .trigger(**trigger)
         .start()
@@ -229,7 +254,4 @@ def stream_plant_status(spark: SparkSession, root: str) -> DataFrame:
     """The status board after every landed message has streamed in."""
     out = job_folder(spark, "stream-status")
     run_status_stream(spark, message_stream(spark, root), out, COMPLETE_TRIGGER).awaitTermination()
-    boards = spark.read.parquet(f"{out}/board")
-    newest = boards.agg(F.max("batch").alias("batch"))
-    return boards.join(newest, "batch").select("site_id", "n_messages", "last_ts", "last_received_at")
-
+    return BOARD.read(spark, f"{out}/board", BOARD_SCHEMA)

@@ -107,3 +107,26 @@ def test_streams_read_a_folder_and_count_repeats_once(spark, tmp_path):
     assert len(readings) == 6 and {r.power_w for r in readings} == {100.0, 1.0}
     (interval,) = jobs.stream_performance(spark, str(tmp_path)).collect()
     assert (interval.n_readings, interval.actual_w, interval.expected_w) == (5, 100.0, 200.0)
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    table, out = str(tmp_path / "reading_messages.parquet"), str(tmp_path / "out")
+    _messages(spark, [(7, m, 30, 1, 100.0) for m in range(0, 25, 5)]).write.parquet(table)
+
+    def stream():
+        for query in jobs.run_reading_stream(spark, jobs.message_stream(spark, str(tmp_path)), out, jobs.COMPLETE_TRIGGER):
+            query.awaitTermination()
+        jobs.run_status_stream(spark, jobs.message_stream(spark, str(tmp_path)), out, jobs.COMPLETE_TRIGGER).awaitTermination()
+        return jobs.accepted_readings(spark, out).count(), len(list((tmp_path / "out" / "accepted").rglob("*.parquet")))
+
+    first = stream()
+    # Without its checkpoint a stream starts anew and sends every batch again.
+    (tmp_path / "out" / "_checkpoints").rename(tmp_path / "lost")
+    assert stream() == first and first[0] == 5
+    # A new file with an earlier copy of one reading replaces it.
+    _messages(spark, [(7, 5, 10, 0, 50.0)]).write.mode("append").parquet(table)
+    stream()
+    power = {r.ts.minute: r.power_w for r in jobs.accepted_readings(spark, out).collect()}
+    assert power == {0: 100.0, 5: 50.0, 10: 100.0, 15: 100.0, 20: 100.0}
+    (board,) = jobs.BOARD.read(spark, f"{out}/board", jobs.BOARD_SCHEMA).collect()
+    assert board.n_messages == 6
