@@ -1,20 +1,23 @@
 """Main text of web pages by minimum-cut labelling of their blocks.
 
-A small linear classifier gives each block the cost of calling it content and of
-calling it boilerplate; the difference is its capacity to a terminal.  Neighbouring
-blocks are joined by edges that are stronger the closer they stand in the element
-tree.  The minimum cut separates content from boilerplate so that a short paragraph
-follows the article around it and a lone link list doesn't.
+A linear classifier, fitted on generated pages whose article is known, gives each block
+the cost of calling it content and of calling it boilerplate; the difference is its
+capacity to a terminal.  Edges join blocks that follow each other or share a parent
+element.  The minimum cut separates content from boilerplate so that a short or linked
+paragraph follows the article around it and a long advert in between doesn't.
 """
 
 from __future__ import annotations
 
 import html
+import random
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,55 +43,61 @@ INLINE = frozenset(
     " small span strike strong sub sup time tt u var wbr".split()
 )
 
-# How much an element around a block speaks for content (+) or boilerplate (-).
-TAG_WEIGHTS = {
-    "article": 3.0, "main": 2.0, "nav": -6.0, "footer": -5.0, "header": -1.5, "aside": -5.0, "form": -5.0,
-    "button": -4.0, "menu": -5.0, "dialog": -5.0,
-    "p": 0.8, "h1": 1.5, "h2": 0.5, "h3": 0.3, "blockquote": 0.5, "pre": 0.5,
-}
-
-# The same for words in the names of its class, id or role.
-NAME_WEIGHTS = dict.fromkeys(
+# Elements that rarely hold part of an article, and words that name such elements.
+ASIDE_TAGS = frozenset("nav footer header aside form button menu dialog".split())
+ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie"
     " cookies consent disclaimer disqus footer login masthead menu modal nav navbar navigation newsletter notice"
     " popup promo promoted promotion related reply replies share sharing sidebar signup social sponsor sponsored"
-    " subscribe toolbar widget".split(),
-    -6.0,
-) | dict.fromkeys("article content entry main post story".split(), 1.0)
+    " subscribe toolbar widget".split()
+)
+MAIN_TAGS = frozenset(["article", "main"])
+MAIN_NAMES = frozenset("article content entry main post story".split())
 
-LINKED = -4.0
-PER_WORD = 0.03
+FEATURES = ["linked", "words", "paragraph", "heading", "main tag", "main name", "aside tag", "aside name", "hidden", "bias"]
 MOST_WORDS = 40
-BIAS = -0.5
-NEIGHBOURS = 0.4
-SAME_PARENT = 0.6
+
+# Costs of separating two blocks in a row, and two blocks in a row of one parent element.
+NEIGHBOURS = 1.0
+SAME_PARENT = 2.0
+
+
+class Element:
+    """An element of the page and what is known of its content once the page has been read."""
+
+    __slots__ = ("tag", "names", "hidden", "chars", "holds_main")
+
+    def __init__(self, tag: str, attributes: str):
+        hints = _HINTS.findall(attributes) if attributes else ()
+        self.tag, self.names = tag, {word for hint in hints for word in _NAME_PARTS.findall(hint.lower())}
+        self.hidden = bool(attributes and _HIDDEN.search(attributes))
+        self.chars, self.holds_main = 0, False
 
 
 class Block(NamedTuple):
     text: str
     linked: float
-    context: float
-    path: tuple[int, ...]
+    elements: tuple[Element, ...]
 
 
 def read_blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, with what their elements say about them.
+    """The text blocks of a page in order, with the elements around them.
 
     Broken markup is read as far as it goes: an end tag without a start is
     ignored, one that skips open elements closes them.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, float, int]] = []
+    stack: list[Element] = []
     parts: list[str] = []
-    linked = serial = 0
+    linked = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            context = sum(weight for _, weight, _ in stack)
-            path = tuple(number for name, _, number in stack if name not in INLINE)
-            blocks.append(Block(text, min(1.0, linked / len(text)), context, path))
+            for element in stack:
+                element.chars += len(text)
+            blocks.append(Block(text, min(1.0, linked / len(text)), tuple(stack)))
         parts.clear()
         linked = 0
 
@@ -98,7 +107,7 @@ def read_blocks(page: str) -> list[Block]:
             found = token[0]
             if found[0] != "<" or found == "<":
                 parts.append(found)
-                if any(open_name == "a" for open_name, _, _ in stack):
+                if any(element.tag == "a" for element in stack):
                     linked += len(found.strip())
             continue
         name = name.lower()
@@ -109,36 +118,126 @@ def read_blocks(page: str) -> list[Block]:
             flush()
         if end:
             for at in range(len(stack) - 1, -1, -1):
-                if stack[at][0] == name:
+                if stack[at].tag == name:
                     del stack[at:]
                     break
         elif name not in VOID and not attributes.endswith("/"):
-            if name not in INLINE and stack and "p" in (opened := [x[0] for x in stack]):
+            if name not in INLINE and stack and "p" in (opened := [x.tag for x in stack]):
                 del stack[len(opened) - 1 - opened[::-1].index("p") :]
-            if name in ("li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == name:
+            if name in ("li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1].tag == name:
                 stack.pop()
-            weight = TAG_WEIGHTS.get(name, 0.0)
-            if attributes:
-                names = {w for hint in _HINTS.findall(attributes) for w in _NAME_PARTS.findall(hint.lower())}
-                weight += min((NAME_WEIGHTS[w] for w in names if w in NAME_WEIGHTS), default=0.0)
-                weight -= 8.0 * bool(_HIDDEN.search(attributes))
-            serial += 1
-            stack.append((name, weight, serial))
+            stack.append(Element(name, attributes))
+            if name == "h1" or name in MAIN_TAGS:
+                for element in stack[:-1]:
+                    element.holds_main = True
     flush()
     return blocks
 
 
-def lean(block: Block) -> float:
-    """What calling the block boilerplate costs more than calling it content."""
-    words = min(MOST_WORDS, block.text.count(" ") + 1)
-    return BIAS + block.context + LINKED * block.linked + PER_WORD * words
-
+def features(blocks: list[Block]) -> np.ndarray:
+    """A row of ``FEATURES`` for each block of a page.
 
-def tie(first: Block, then: Block) -> float:
-    """Cost of separating two neighbouring blocks: more under a common element."""
-    common = sum(1 for a, b in zip(first.path, then.path, strict=False) if a == b)
-    apart = len(first.path) + len(then.path) - 2 * common
-    return NEIGHBOURS + SAME_PARENT / (1 + max(0, apart - 2))
+    The name of an element speaks for boilerplate the less, the more of the page's text
+    the element holds, and not at all around a main heading or an article.
+    """
+    total, rows = sum(len(block.text) for block in blocks), []
+    for block in blocks:
+        tags = {element.tag for element in block.elements}
+        aside = max(
+            (1 - e.chars / total for e in block.elements if not e.holds_main and not e.names.isdisjoint(ASIDE_NAMES)), default=0.0
+        )
+        rows.append(
+            (
+                block.linked,
+                min(MOST_WORDS, block.text.count(" ") + 1) / MOST_WORDS,
+                "p" in tags,
+                not tags.isdisjoint(("h1", "h2", "h3", "h4")),
+                not tags.isdisjoint(MAIN_TAGS),
+                any(not e.names.isdisjoint(MAIN_NAMES) for e in block.elements),
+                not tags.isdisjoint(ASIDE_TAGS),
+                aside,
+                any(e.hidden for e in block.elements),
+                1.0,
+            )
+        )
+    return np.array(rows, float).reshape(-1, len(FEATURES))
+
+
+def ties(blocks: list[Block]) -> list[tuple[int, int, float]]:
+    """Edges between blocks in a row, and from each block to the last one before it with the same parent."""
+    edges, last = [(i, i + 1, NEIGHBOURS) for i in range(len(blocks) - 1)], {}
+    for i, block in enumerate(blocks):
+        around = [e for e in block.elements if e.tag not in INLINE]
+        parent = id(around[-2]) if len(around) > 1 else 0
+        if parent in last:
+            edges.append((last[parent], i, SAME_PARENT))
+        last[parent] = i
+    return edges
+
+
+def labelled_pages(count: int = 400, seed: int = 3) -> Iterator[tuple[str, set[str]]]:
+    """Generated pages and the texts that belong to their articles.
+
+    Layouts vary: with and without telling tags and names, with lists of links inside
+    the article, with adverts between its paragraphs and with comments longer than it.
+    """
+    rng = random.Random(seed)
+    number = iter(range(10**9))
+    pick = lambda *options: rng.choice(options)
+
+    def text(low: int, high: int) -> str:
+        return f"{next(number)} " + " ".join("word" for _ in range(rng.randint(low, high)))
+
+    for _ in range(count):
+        kept: set[str] = set()
+
+        def own(low: int, high: int) -> str:
+            found = text(low, high)
+            kept.add(found)
+            return found
+
+        def links(tag: str, name: str) -> str:
+            items = "".join(f"<li><a href=x>{text(0, 4)}</a></li>" for _ in range(rng.randint(2, 9)))
+            return f"<{tag}{name}><ul>{items}</ul></{tag}>"
+
+        advert = lambda: f'<div class="{pick("ad", "promo", "newsletter", "sponsored")}"><p>{text(3, 25)}</p></div>'
+        parts = [f"<h1>{own(2, 9)}</h1>"]
+        for _ in range(rng.randint(2, 12)):
+            parts.append(f"<p>{own(*pick((0, 4), (10, 80), (10, 80)))}</p>")
+            if rng.random() < 0.15:
+                parts.append(pick(
+                    f"<h2>{own(1, 6)}</h2>", f"<ul><li><a href=x>{own(1, 8)}</a></li><li>{own(1, 20)}</li></ul>",
+                    f"<p><a href=x>{own(1, 6)}</a></p>", f"<blockquote>{own(5, 40)}</blockquote>", advert(),
+                ))
+        open_main = pick("article", 'article class="related-work"', "main", 'div class="post content"', "div", 'div id="x1"')
+        comment = lambda: f"<{pick('p', 'div')}>{text(3, 60)}</p>"
+        before = [links(*pick(("nav", ""), ("div", ' class="menu"'), ("header", ""), ("div", ""))), f'<div class="cookie notice">{text(3, 20)}</div>']
+        after = [
+            f"<aside><p>{text(5, 40)}</p></aside>", f'<div id="comments">{"".join(comment() for _ in range(rng.randint(1, 12)))}</div>',
+            links("div", pick(' class="sidebar"', "")), advert(), f'<div style="display: none"><p>{text(3, 40)}</p></div>', f"<form><p>{text(1, 9)}</p></form>", f"<footer>{text(2, 20)}</footer>",
+        ]
+        before, after = ([part for part in some if rng.random() < 0.6] for some in (before, after))
+        body = pick("", ' class="home blog has-sidebar"', ' class="no-comments"')
+        main = f"<{open_main}>{''.join(parts)}</{open_main.split()[0]}>"
+        yield f"<body{body}>{''.join(before)}{main}{''.join(after)}</body>", kept
+
+
+@lru_cache(maxsize=1)
+def fitted_weights() -> tuple[float, ...]:
+    """Log-odds that each feature adds for content, by logistic regression on the labelled pages."""
+    rows, labels = [], []
+    for page, kept in labelled_pages():
+        blocks = read_blocks(page)
+        rows.append(features(blocks))
+        labels += [block.text in kept for block in blocks]
+    x, y = np.concatenate(rows), np.array(labels, float)
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):
+        # Newton steps with a small penalty, so that no weight runs away.
+        chance = 1 / (1 + np.exp(-(x @ weights)))
+        slope = x.T @ (y - chance) - weights
+        weights += np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + np.eye(len(weights)), slope)
+    return tuple(weights.tolist())
 
 
 def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -183,11 +282,10 @@ def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list
     return source_side
 
 
-def main_text(page: str) -> str:
+def main_text(page: str, weights: tuple[float, ...]) -> str:
     """The content blocks of a page, joined by empty lines."""
     blocks = read_blocks(page)
-    edges = [(i, i + 1, tie(a, b)) for i, (a, b) in enumerate(zip(blocks, blocks[1:], strict=False))]
-    keep = minimum_cut([lean(block) for block in blocks], edges)
+    keep = minimum_cut((features(blocks) @ np.array(weights)).tolist(), ties(blocks))
     return "\n\n".join(block.text for block, kept in zip(blocks, keep, strict=True) if kept)
 
 
@@ -198,10 +296,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     row each; other columns are ignored.
     """
 
+    weights = fitted_weights()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in text_chunks(batch, "html"):
-                texts = [main_text(page) for page in rows["html"]]
+                texts = [main_text(page, weights) for page in rows["html"]]
                 kept = rows[["page_id", "url"]].reset_index(drop=True)
                 yield kept.assign(text=texts, n_chars=[len(text) for text in texts])
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,12 +100,42 @@ PAGE = """<html><head><title>t</title><style>p{}</style><script>var a="<p>no</p>
 
 def test_main_text(spark):
     want = "Sun & rain\n\nFirst part of it.\n\nShort."
-    assert html_text.main_text(PAGE) == want
+    assert html_text.main_text(PAGE, html_text.fitted_weights()) == want
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y"), (None, "v", "", "z")], "page_id long, url string, html string, text string")
     got = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_text(pages).collect()}
     assert got == {1: (want, len(want)), 2: ("", 0), None: ("", 0)}
 
 
+# Made-up pages whose article is easily taken for something else, and its text.
+MISLEADING = [
+    ('<body class="home blog has-sidebar"><nav><a href=x>Home</a></nav><h1>Title</h1><p>An article that goes on.</p></body>',
+     "Title\n\nAn article that goes on."),
+    ('<body><nav><a href=x>Home</a></nav><article class="related-work"><h2>T</h2><p>An article that goes on.</p>'
+     "<ul><li><a href=1>Linked item</a></li></ul></article></body>", "T\n\nAn article that goes on.\n\nLinked item"),
+    ('<div><h1>T</h1><p>An article that goes on.</p><p><a href=1>See this</a></p><div class="ad"><p>Buy a lot of things here today, '
+     "so cheap.</p></div><p>More of the same article, with many words.</p></div><footer>c</footer>",
+     "T\n\nAn article that goes on.\n\nSee this\n\nMore of the same article, with many words."),
+]
+
+
+@pytest.mark.parametrize("page, want", MISLEADING)
+def test_article_in_misleading_elements(page, want):
+    assert html_text.main_text(page, html_text.fitted_weights()) == want
+
+
+def test_cut_corrects_the_classifier_on_unseen_pages():
+    weights, alone, cut, total = np.array(html_text.fitted_weights()), 0, 0, 0
+    for page, kept in html_text.labelled_pages(150, seed=99):
+        blocks = html_text.read_blocks(page)
+        leans = html_text.features(blocks) @ weights
+        sides = html_text.minimum_cut(leans.tolist(), html_text.ties(blocks))
+        truth = [block.text in kept for block in blocks]
+        alone += sum((lean > 0) != t for lean, t in zip(leans, truth, strict=True))
+        cut += sum(side != t for side, t in zip(sides, truth, strict=True))
+        total += len(blocks)
+    assert cut < 0.8 * alone and cut < 0.04 * total
+
+
 def test_minimum_cut_is_optimal():
     rng = random.Random(3)
     for _ in range(200):
