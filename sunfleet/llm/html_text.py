@@ -2,8 +2,8 @@
 
 A linear classifier, fitted on generated pages whose article is known, gives each block
 the cost of calling it content and of calling it boilerplate; the difference is its
-capacity to a terminal.  Edges join blocks that follow each other or share a parent
-element.  The minimum cut separates content from boilerplate so that a short or linked
+capacity to a terminal.  Edges join blocks that follow each other or stand close in the
+element tree.  The minimum cut separates content from boilerplate so that a short or linked
 paragraph follows the article around it and a long advert in between doesn't.
 """
 
@@ -52,14 +52,16 @@ ASIDE_NAMES = frozenset(
     " subscribe toolbar widget".split()
 )
 MAIN_TAGS = frozenset(["article", "main"])
+WHOLE_TAGS = MAIN_TAGS | {"html", "body"}
 MAIN_NAMES = frozenset("article content entry main post story".split())
 
 FEATURES = ["linked", "words", "paragraph", "heading", "main tag", "main name", "aside tag", "aside name", "hidden", "bias"]
 MOST_WORDS = 40
 
-# Costs of separating two blocks in a row, and two blocks in a row of one parent element.
+# Costs of separating two blocks in a row, and two that follow each other within an element.
 NEIGHBOURS = 1.0
 SAME_PARENT = 2.0
+SAME_GRANDPARENT = 1.0
 
 
 class Element:
@@ -127,7 +129,7 @@ def read_blocks(page: str) -> list[Block]:
             if name in ("li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1].tag == name:
                 stack.pop()
             stack.append(Element(name, attributes))
-            if name == "h1" or name in MAIN_TAGS:
+            if name == "h1" or name in MAIN_TAGS and stack[-1].names.isdisjoint(ASIDE_NAMES):
                 for element in stack[:-1]:
                     element.holds_main = True
     flush()
@@ -137,15 +139,14 @@ def read_blocks(page: str) -> list[Block]:
 def features(blocks: list[Block]) -> np.ndarray:
     """A row of ``FEATURES`` for each block of a page.
 
-    The name of an element speaks for boilerplate the less, the more of the page's text
-    the element holds, and not at all around a main heading or an article.
+    What surrounds a main heading or an article is not boilerplate by its name.  The
+    name of a body or an article says the less, the more of the page's text it holds.
     """
     total, rows = sum(len(block.text) for block in blocks), []
     for block in blocks:
         tags = {element.tag for element in block.elements}
-        aside = max(
-            (1 - e.chars / total for e in block.elements if not e.holds_main and not e.names.isdisjoint(ASIDE_NAMES)), default=0.0
-        )
+        named = [e for e in block.elements if not e.holds_main and not e.names.isdisjoint(ASIDE_NAMES)]
+        aside = max((1 - e.chars / total if e.tag in WHOLE_TAGS else 1.0 for e in named), default=0.0)
         rows.append(
             (
                 block.linked,
@@ -164,14 +165,15 @@ def features(blocks: list[Block]) -> np.ndarray:
 
 
 def ties(blocks: list[Block]) -> list[tuple[int, int, float]]:
-    """Edges between blocks in a row, and from each block to the last one before it with the same parent."""
+    """Edges between blocks in a row, and from each block to the last one that is a child of its parent or grandparent."""
     edges, last = [(i, i + 1, NEIGHBOURS) for i in range(len(blocks) - 1)], {}
     for i, block in enumerate(blocks):
         around = [e for e in block.elements if e.tag not in INLINE]
-        parent = id(around[-2]) if len(around) > 1 else 0
-        if parent in last:
-            edges.append((last[parent], i, SAME_PARENT))
-        last[parent] = i
+        for element, cost in zip(around[-2:-4:-1], (SAME_PARENT, SAME_GRANDPARENT), strict=False):
+            if id(element) in last and element.tag not in ("html", "body"):
+                edges.append((last[id(element)], i, cost))
+        if len(around) > 1:
+            last[id(around[-2])] = i
     return edges
 
 
