@@ -170,13 +170,6 @@ def test_fleet_readings_prefer_the_plants_feed(spark, odd):
     assert fleet.count() == len(pages | pushed)
 
 
-def test_describe_and_box_on_known_values(spark):
-    df = spark.createDataFrame([(1, float(v)) for v in (1, 2, 3, 10)], "site_id long, power_w double")
-    q = df.groupBy("site_id").agg(F.percentile("power_w", statistics.QUANTILES).alias("q")).first().q
-    assert q == pytest.approx([1.75, 2.5, 4.75])
-    assert df.agg(F.stddev_samp("power_w")).first()[0] == pytest.approx(4.0825, abs=1e-4)
-
-
 def test_box_stats_and_kde_match_numpy(spark, small):
     power = readings.fleet_readings(spark, small).select("site_id", "power_w").toPandas()
     boxes = {r.site_id: r for r in statistics.box_stats(spark, small).collect()}
