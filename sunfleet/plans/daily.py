@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunfleet.functions.numeric import zero_if_missing
-from sunfleet.functions.timecols import hours_between, instant_to_wall
+from sunfleet.functions.timecols import DAY_S, MICROS_PER_SECOND, hours_between, instant_to_wall, ntz_micros
 from sunfleet.operators.dedupe import best_per_key
 from sunfleet.operators.dims import with_plant_offset
 from sunfleet.plans.performance import underperforming_intervals, weather_buckets
@@ -166,3 +166,71 @@ def residual_anomalies(spark: SparkSession, root: str, k: float = 3.0) -> DataFr
         .where(F.abs(F.col("residual")) > k * F.col("_sigma"))
         .select("site_id", "ts", "power_w", "fitted_w", "residual", "slope", "intercept")
     )
+
+
+def self_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Energy that each plant generated, used on the premises, exported and imported, by month."""
+    return own_use(fleet_readings(spark, root))
+
+
+def own_use(readings: DataFrame) -> DataFrame:
+    """Monthly energy flows from ``readings (site_id, ts, avg_power_w, power_used_w)``.
+
+    Both powers are means since the previous reading.  What is generated and used in the
+    same stretch of time needs no grid.  A day's first reading tells of no known time.
+    """
+    hours = hours_between(F.lag("ts").over(_by_day()), F.col("ts"))
+
+    def energy(power: str) -> Column:
+        return F.greatest(F.col(power), F.lit(0.0)) * F.col("hours") / 1000
+
+    flows = readings.withColumn("hours", hours).where("hours is not null").select(
+        "site_id",
+        F.date_format("ts", "yyyy-MM").alias("month"),
+        energy("avg_power_w").alias("generated"),
+        energy("power_used_w").alias("used"),
+    )
+    flows = flows.withColumn("self_used", F.least("generated", "used"))
+    sums = flows.groupBy("site_id", "month").agg(
+        F.sum("generated").alias("generated_kwh"),
+        F.sum("used").alias("used_kwh"),
+        F.sum("self_used").alias("self_used_kwh"),
+        F.sum(F.col("generated") - F.col("self_used")).alias("exported_kwh"),
+        F.sum(F.col("used") - F.col("self_used")).alias("imported_kwh"),
+    )
+    return sums.select(
+        "*",
+        F.try_divide("self_used_kwh", "generated_kwh").alias("self_share"),
+        F.try_divide("self_used_kwh", "used_kwh").alias("solar_share"),
+    )
+
+
+def similar_day_comparison(spark: SparkSession, root: str, k: int = 5, reach: int = 60) -> DataFrame:
+    """Each plant's daily output against its own output on days of like weather before."""
+    rows = weather_buckets(spark, root).where("n_readings > 0")
+    return against_similar_days(rows.select("site_id", "ts", "cloud_pct", F.col("avg_power_w").alias("power")), k, reach)
+
+
+def against_similar_days(rows: DataFrame, k: int, reach: int) -> DataFrame:
+    """Daily energy of three-hour ``rows (site_id, ts, cloud_pct, power)``, and what was usual under such clouds.
+
+    Usual is the mean of the ``k`` rows of nearest cloud cover at the same clock time of the
+    ``reach`` days before; of equally near ones the later count.  Rows with fewer are
+    left out.  Each row looks back on at most ``reach`` others, so no join is needed.
+    """
+    date = F.floor(ntz_micros(F.col("ts")) / (DAY_S * MICROS_PER_SECOND))
+    known = rows.where(F.col("cloud_pct").isNotNull() & ~F.isnan("cloud_pct")).withColumn("date", date)
+    clock = Window.partitionBy("site_id", F.date_format("ts", "HH:mm:ss")).orderBy("date")
+    before = F.collect_list(F.struct("cloud_pct", "date", "power")).over(clock.rangeBetween(-reach, -1))
+    nearness = F.transform(
+        "before", lambda r: F.struct(F.abs(r["cloud_pct"] - F.col("cloud_pct")), -r["date"], r["power"].alias("power"))
+    )
+    nearest = F.slice(F.array_sort(nearness), 1, k)
+    usual = F.aggregate(nearest, F.lit(0.0), lambda total, r: total + r["power"]) / k
+    compared = known.withColumn("before", before).where(F.size("before") >= k).withColumn("usual", usual)
+    days = compared.groupBy("site_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_intervals"),
+        F.sum(F.col("power") * 3 / 1000).alias("actual_kwh"),
+        F.sum(F.col("usual") * 3 / 1000).alias("usual_kwh"),
+    )
+    return days.withColumn("ratio", F.try_divide("actual_kwh", "usual_kwh"))

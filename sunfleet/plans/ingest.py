@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunfleet.operators.dedupe import best_per_key
-from sunfleet.plans.readings import fill_readings, page_readings
+from sunfleet.plans.readings import PAGE_COLUMNS, fill_readings, page_faults, page_readings
 from sunfleet.schemas import MEASURES, READING_COLUMNS
+from sunfleet.session import job_folder
 from sunfleet.sources import pages as page_source
-from sunfleet.sources.tables import read_table
+from sunfleet.sources.records import write_json_records
+from sunfleet.sources.stores import staged
+from sunfleet.sources.tables import read_table, spread_for_cpu
 
 # Reference SQL (DuckDB) for the page manifest.
 PAGE_MANIFEST_SQL = """
@@ -64,13 +67,19 @@ def pending_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_run(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> DataFrame:
-    """The cleaned readings of one run day, newest first per plant.
+def ingest_run(
+    spark: SparkSession, root: str, as_of: _dt.date | str | None = None, out: str | None = None
+) -> DataFrame:
+    """Clean and publish the pages of one run day; returns its readings, newest first per plant.
 
     ``as_of`` defaults to the latest run day in ``scrape_runs`` (a scalar
     subquery, not a value pulled to the driver).  Only pages of that day's
     runs and manifest are cleaned; missing or rejected pages do not stop it.
+
+    The new folder ``out`` gets the readings as JSON records (``records``), the manifest pages to
+    fetch again as they gave no reading (``missing``), and what was rejected (``rejected``).
     """
+    out = out or job_folder(spark, "run")
     runs = read_table(spark, root, "scrape_runs")
     if as_of is None:
         day = runs.select(F.max("as_of")).scalar()
@@ -78,10 +87,17 @@ def ingest_run(spark: SparkSession, root: str, as_of: _dt.date | str | None = No
         day = F.lit(_dt.date.fromisoformat(str(as_of)))
     todays = runs.where(F.col("as_of") == day)
     sites = read_table(spark, root, "plant_sites").select("site_id", "url_template")
-    manifest = page_source.page_manifest(todays, sites).select("run_id", "day")
+    manifest = page_source.page_manifest(todays, sites)
     pages = read_table(spark, root, "daily_pages").join(manifest, ["run_id", "day"], "left_semi")
-    rows = page_source.parsed_page_rows(pages).where(F.col("ts").isNotNull())
-    cleaned = fill_readings(best_per_key(rows, ["site_id", "ts"], ["fetched_at", "page_id"], MEASURES))
+    tabled = page_source.table_rows(spread_for_cpu(pages.select(*PAGE_COLUMNS), "page_id"))
+    tabled = staged(tabled, "pages")
+    page_faults(tabled).write.parquet(f"{out}/rejected")
+    rows = page_source.typed_cells(page_source.explode_rows(tabled.where("http_status = 200"))).where("ts is not null")
+    rows = staged(rows, "rows")
+    usable = pages.select("page_id", "run_id", "day").join(rows, "page_id", "left_semi")
+    manifest.join(usable, ["run_id", "day"], "left_anti").select(*manifest.columns).write.parquet(f"{out}/missing")
+    cleaned = staged(fill_readings(best_per_key(rows, ["site_id", "ts"], ["fetched_at", "page_id"], MEASURES)), "readings")
+    write_json_records(cleaned, f"{out}/records")
     newest_first = Window.partitionBy("site_id").orderBy(F.col("ts").desc())
     ranked = cleaned.withColumn("rank", F.row_number().over(newest_first).cast("int"))
     return ranked.select("site_id", "ts", "rank", *READING_COLUMNS[2:])

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.functions.numeric import zero_if_missing
 from sunfleet.functions.timecols import wall_to_instant
 from sunfleet.operators.dedupe import best_per_key
 from sunfleet.operators.dims import with_plant_offset

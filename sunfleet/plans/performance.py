@@ -175,7 +175,12 @@ def class_mix_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def class_codes(spark: SparkSession, root: str) -> DataFrame:
     """Performance classes of the report coded 0, 1, 2… in alphabetical order."""
-    counts = performance_report(spark, root).groupBy("performance_class").agg(F.count(F.lit(1)).alias("n"))
+    return code_classes(performance_report(spark, root))
+
+
+def code_classes(report: DataFrame) -> DataFrame:
+    """The code of each class in a report, and its number of intervals."""
+    counts = report.groupBy("performance_class").agg(F.count(F.lit(1)).alias("n"))
     # At most five class names remain after the aggregation, so this
     # unpartitioned numbering window is over a handful of rows.
     order = Window.orderBy("performance_class")

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType,
 )
 
+from sunfleet.functions.numeric import nan_to_null
 from sunfleet.operators.dedupe import best_per_key
 from sunfleet.schemas import MEASURES, READING_COLUMNS
 from sunfleet.sources.messages import message_rejects as _message_rejects
@@ -57,12 +58,12 @@ VERSION_SCHEMA = StructType(
 )
 
 
-def fill_readings(df: DataFrame) -> DataFrame:
-    """Missing measures → 0, then ``net_export_kwh = energy − energy used``."""
+def fill_readings(df: DataFrame, *more: str) -> DataFrame:
+    """Missing measures → 0, then ``net_export_kwh = energy − energy used``; columns named in ``more`` stay."""
     filled = df.na.fill(0.0, subset=MEASURES)
     return filled.withColumn(
         "net_export_kwh", F.col("energy_kwh") - F.col("energy_used_kwh")
-    ).select(*READING_COLUMNS)
+    ).select(*READING_COLUMNS, *more)
 
 
 def page_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -184,6 +185,24 @@ def fleet_readings(spark: SparkSession, root: str) -> DataFrame:
     return fill_readings(fleet_readings_unfilled(spark, root))
 
 
+def correct_power(readings: DataFrame, sites: DataFrame, factor: float) -> DataFrame:
+    """Replace power that no plant of its size can deliver, and keep it as ``original_power_w``.
+
+    The limit is ``factor`` times the rated power, or the greatest average power of a plant
+    whose rating is unknown.  The reading's average power takes the place of what lies above,
+    or 0 if that is above the limit too.
+    """
+    rated = nan_to_null(F.col("rated_w"))
+    greatest = readings.groupBy("site_id").agg(F.max("avg_power_w").alias("_greatest"))
+    size = F.coalesce(F.when(rated > 0, rated), F.when(F.col("_greatest") > 0, F.col("_greatest")))
+    limits = greatest.join(sites, "site_id", "left").select("site_id", (factor * size).alias("_limit"))
+    limit = F.col("_limit")
+    instead = F.when(F.col("avg_power_w") <= limit, F.col("avg_power_w")).otherwise(0.0)
+    power = F.when(F.col("power_w") > limit, instead).otherwise(F.col("power_w"))
+    known = readings.join(limits, "site_id", "left").withColumn("original_power_w", F.col("power_w"))
+    return known.withColumn("power_w", power).drop("_limit")
+
+
 def drop_missing_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Alternative cleaning: drop readings without a temperature, zero-fill the rest."""
     raw = fleet_readings_unfilled(spark, root)

@@ -25,6 +25,7 @@ from sunfleet.functions.numeric import nan_to_null
 from sunfleet.functions.timecols import instant_to_wall, wall_to_instant
 from sunfleet.operators.dedupe import best_per_key
 from sunfleet.operators.dims import plant_clocks
+from sunfleet.schemas import WEATHER_COLUMNS
 from sunfleet.sources.tables import read_table
 
 WEATHER_VALUES = ["temp_k", "wind_u", "wind_v", "cloud_pct", "ghi_clear"]
@@ -103,19 +104,23 @@ def _weather_for_cells(spark: SparkSession, root: str, cells: DataFrame) -> Data
     return grid.join(wanted, ["cell_lat", "cell_lon"], "left_semi")
 
 
-def site_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Weather at each plant on its wall clock, latest issue per valid time."""
+def weather_at_plants(spark: SparkSession, root: str) -> DataFrame:
+    """Weather at each plant by instant (``ts_utc``), latest issue per valid time, with the offset of its clock."""
     cells = plant_cells(read_table(spark, root, "plant_sites"))
     grid = _weather_for_cells(spark, root, cells)
     latest = best_per_key(grid, ["cell_lat", "cell_lon", "ts_utc"], ["issued_at"], WEATHER_VALUES)
     derived = derive_weather(*[F.col(c) for c in WEATHER_VALUES])
     return latest.join(cells, ["cell_lat", "cell_lon"]).select(
-        "site_id",
-        instant_to_wall(F.col("ts_utc"), F.col("offset_s")).alias("ts"),
-        *[col.alias(name) for name, col in derived.items()],
+        "site_id", "ts_utc", "offset_s", *[col.alias(name) for name, col in derived.items()]
     )
 
 
+def site_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Weather at each plant on its wall clock, latest issue per valid time."""
+    wall_clock = instant_to_wall(F.col("ts_utc"), F.col("offset_s"))
+    return weather_at_plants(spark, root).select("site_id", wall_clock.alias("ts"), *WEATHER_COLUMNS)
+
+
 def plant_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Plants with known equipment: array size and equipment constants."""
     sites = read_table(spark, root, "plant_sites").select(
@@ -135,8 +140,8 @@ def plant_arrays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def array_ac_power(weather: DataFrame, arrays: DataFrame) -> DataFrame:
-    """Expected AC power of each weather row whose plant has known equipment."""
+def unlimited_power(weather: DataFrame, arrays: DataFrame) -> DataFrame:
+    """``(site_id, ts, unlimited_w, inverter_w)``: AC power that each array would give if its inverter had no limit."""
     w = weather.join(arrays, "site_id")
     ghi = F.col("ghi")
     t_cell = (
@@ -146,8 +151,18 @@ def array_ac_power(weather: DataFrame, arrays: DataFrame) -> DataFrame:
     )
     dc = F.col("modules") * F.col("module_w") * ghi / 1000 * (1 + F.col("gamma") * (t_cell - 25))
     ac = F.coalesce(nan_to_null(dc * F.col("inverter_eff")), F.lit(0.0))
-    limited = F.least(F.greatest(ac, F.lit(0.0)), F.col("inverter_w"))
-    return w.select("site_id", "ts", F.coalesce(limited, F.lit(0.0)).alias("expected_w"))
+    return w.select("site_id", "ts", ac.alias("unlimited_w"), "inverter_w")
+
+
+def limited_power() -> Column:
+    """Output within what the inverter can deliver, from the columns of :func:`unlimited_power`."""
+    limited = F.least(F.greatest(F.col("unlimited_w"), F.lit(0.0)), F.col("inverter_w"))
+    return F.coalesce(limited, F.lit(0.0))
+
+
+def array_ac_power(weather: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Expected AC power of each weather row whose plant has known equipment."""
+    return unlimited_power(weather, arrays).select("site_id", "ts", limited_power().alias("expected_w"))
 
 
 def expected_power(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunfleet.operators.dims import plant_clocks
-from sunfleet.plans import loads, performance, readings, weather
+from sunfleet.plans import ingest, loads, performance, readings, weather
 from sunfleet.sources import records
 from sunfleet.sources.stores import KeyedTable
 
@@ -158,3 +158,51 @@ def test_loaded_tables_equal_their_jobs(spark, odd, tmp_path, load, job):
     before = files(path)
     load(spark, odd, path)
     assert files(path).keys() == before.keys()
+
+
+def test_power_beyond_the_plant_is_corrected(spark):
+    def row(site, minute, power, average):
+        return site, DAY + dt.timedelta(minutes=minute), power, average
+
+    table = spark.createDataFrame(
+        [
+            row(1, 0, 150.0, 90.0), row(1, 1, 150.1, 90.0), row(1, 2, 1e9, 1e8), row(1, 3, 1e9, None), row(1, 4, -5.0, 0.0),
+            row(2, 0, 61.0, 40.0), row(2, 1, None, 10.0), row(3, 0, 7.0, 0.0), row(4, 0, 16.0, 10.0),
+        ],
+        "site_id long, ts timestamp_ntz, power_w double, avg_power_w double",
+    )
+    sites = spark.createDataFrame([(1, 100.0), (2, float("nan")), (3, 0.0)], "site_id long, rated_w double")
+    got = readings.correct_power(table, sites, 1.5).orderBy("site_id", "ts").collect()
+    assert [r.power_w for r in got] == [150.0, 90.0, 0.0, 0.0, -5.0, 40.0, None, 7.0, 10.0]
+    assert [r.original_power_w for r in got] == [150.0, 150.1, 1e9, 1e9, -5.0, 61.0, None, 7.0, 16.0]
+
+
+def test_analyses_start_from_corrected_readings(spark, odd, tmp_path):
+    store = str(tmp_path / "corrected")
+    got = loads.load_corrected_readings(spark, odd, store)
+    assert got.where("corrected").count() > 0 and got.where("corrected and original_power_w < 1e3").isEmpty()
+    before = files(store)
+    loads.load_corrected_readings(spark, odd, store)
+    assert files(store).keys() == before.keys()
+    spark.conf.set(readings.STORE_SETTING, store)
+    try:
+        kept = readings.fleet_readings(spark, odd)
+        assert kept.exceptAll(got.select(*kept.columns)).isEmpty() and kept.count() == got.count()
+        with pytest.raises(ValueError):
+            loads.load_corrected_readings(spark, odd, store)
+    finally:
+        spark.conf.unset(readings.STORE_SETTING)
+
+
+def test_a_run_publishes_its_readings_and_what_is_missing(spark, odd, tmp_path):
+    out = str(tmp_path / "run")
+    run = ingest.ingest_run(spark, odd, out=out)
+    published = records.read_json_records(spark, f"{out}/records")
+    assert published.count() == run.count() > 0
+    assert published.exceptAll(run.select(*published.columns)).isEmpty()
+    newest = spark.read.parquet(f"{odd}/scrape_runs.parquet").selectExpr("max(as_of)").first()[0]
+    runs = spark.read.parquet(f"{odd}/scrape_runs.parquet").where(F.col("as_of") == newest).select("run_id")
+    pending = ingest.pending_pages(spark, odd).join(runs, "run_id", "left_semi")
+    missing = spark.read.parquet(f"{out}/missing")
+    assert sorted(map(tuple, missing.select(*pending.columns).collect())) == sorted(map(tuple, pending.collect()))
+    assert spark.read.parquet(f"{out}/rejected").columns == ["page_id", "site_id", "day", "row_no", "reason"]
