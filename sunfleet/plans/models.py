@@ -81,7 +81,7 @@ def _energy_fit(spark: SparkSession, root: str):
     train = rows.where(~F.col("is_test"))
     model = GBTRegressor(featuresCol="fv", labelCol="label", **ENERGY_SETTINGS).fit(train)
     path = job_folder(spark, "energy-model")
-    model.write().overwrite().save(path)
+    model.save(path)
     return GBTRegressionModel.load(path), rows
 
 
@@ -195,7 +195,12 @@ def _ranked_report(spark: SparkSession, root: str) -> DataFrame:
     return performance_report(spark, root).withColumn("rank", F.row_number().over(newest_first).cast("int"))
 
 
-def _class_fit(spark: SparkSession, root: str):
+def _features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fv", array_to_vector(F.array(*[F.col(c) for c in CLASS_FEATURES])))
+
+
+def _class_fit(spark: SparkSession, root: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store a forest and its class codes at ``path``; returns the ranked report and the rows that it was fitted on."""
     report = _ranked_report(spark, root).checkpoint()
     codes = code_classes(report).checkpoint()
     pool = (
@@ -203,8 +208,8 @@ def _class_fit(spark: SparkSession, root: str):
         .join(codes.select("performance_class", "code"), "performance_class")
         .withColumn("label", F.col("code").cast("double"))
         .withColumn("is_test", is_test_row())
-        .withColumn("fv", array_to_vector(F.array(*[F.col(c) for c in CLASS_FEATURES])))
     )
+    pool = _features(pool)
     forest = RandomForestClassifier(
         featuresCol="fv",
         labelCol="label",
@@ -214,16 +219,19 @@ def _class_fit(spark: SparkSession, root: str):
         seed=0,
     )
     model = forest.fit(pool.where(~F.col("is_test")))
-    path = job_folder(spark, "performance-forest")
-    model.write().overwrite().save(path)
-    codes.write.mode("overwrite").parquet(path + "-codes")
-    return RandomForestClassificationModel.load(path), codes, report, pool
+    model.save(f"{path}/forest")
+    codes.write.parquet(f"{path}/codes")
+    return report, pool
 
 
-def performance_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Per class: training rows, held-out rows and correct held-out predictions."""
-    model, codes, _, pool = _class_fit(spark, root)
-    scored = model.transform(pool)
+def performance_classifier(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Per class: training rows, held-out rows and correct held-out predictions.
+
+    The forest is stored in the new folder ``path``, from which :func:`score_latest_intervals` can load it.
+    """
+    path = path or job_folder(spark, "performance")
+    _, pool = _class_fit(spark, root, path)
+    scored = RandomForestClassificationModel.load(f"{path}/forest").transform(pool)
     correct = F.col("is_test") & (F.col("prediction") == F.col("label"))
     per_class = scored.groupBy("performance_class").agg(
         F.count_if(~F.col("is_test")).alias("n_train"),
@@ -233,14 +241,20 @@ def performance_classifier(spark: SparkSession, root: str) -> DataFrame:
     return per_class
 
 
-def score_latest_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """The forest's class for each plant's five newest intervals, beside the rule's class."""
-    model, codes, report, _ = _class_fit(spark, root)
-    latest = report.where(F.col("rank") <= HELD_OUT_NEWEST).withColumn(
-        "fv", array_to_vector(F.array(*[F.col(c) for c in CLASS_FEATURES]))
-    )
+def score_latest_intervals(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The forest's class for each plant's five newest intervals, beside the rule's class.
+
+    With the ``path`` of a stored forest nothing is fitted.
+    """
+    if path:
+        report = _ranked_report(spark, root)
+    else:
+        path = job_folder(spark, "performance")
+        report, _ = _class_fit(spark, root, path)
+    latest = _features(report.where(F.col("rank") <= HELD_OUT_NEWEST))
+    model = RandomForestClassificationModel.load(f"{path}/forest")
     scored = model.transform(latest).withColumn("code", F.col("prediction").cast("int"))
-    names = codes.select("code", F.col("performance_class").alias("predicted_class"))
+    names = spark.read.schema("performance_class string, code int").parquet(f"{path}/codes").select("code", F.col("performance_class").alias("predicted_class"))
     return scored.join(names, "code", "left").select(
         "site_id",
         "ts",
