@@ -21,6 +21,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 _VALUES_PER_CHUNK = 2048
+# Bandwidths from a value at which its kernel is 0 in double precision.
+_KERNEL_REACH = 39
 
 PARTIAL_SCHEMA = StructType(
     [
@@ -42,13 +44,17 @@ def _partial_sums(points: int):
                 h = float(g["h"].iloc[0])
                 x = lo + step * grid_index
                 total = np.zeros(points)
+                # Neighbouring values reach the same stretch of the grid.
+                g = g.sort_values("v")
                 values = g["v"].to_numpy(np.float64)
                 counts = g["c"].to_numpy(np.float64)
                 for start in range(0, len(values), _VALUES_PER_CHUNK):
                     v = values[start : start + _VALUES_PER_CHUNK]
                     c = counts[start : start + _VALUES_PER_CHUNK]
-                    z = (x[:, None] - v[None, :]) / h
-                    total += (np.exp(-0.5 * z * z) * c[None, :]).sum(axis=1)
+                    first = max(0, int((v[0] - _KERNEL_REACH * h - lo) / step))
+                    near = slice(first, int((v[-1] + _KERNEL_REACH * h - lo) / step) + 2)
+                    z = (x[near, None] - v[None, :]) / h
+                    total[near] += (np.exp(-0.5 * z * z) * c[None, :]).sum(axis=1)
                 yield pd.DataFrame(
                     {"site_id": np.int64(site_id), "i": np.arange(points, dtype=np.int32), "partial": total}
                 )
