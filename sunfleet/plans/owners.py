@@ -16,7 +16,7 @@ from sunfleet.operators.ranges import readings_within
 from sunfleet.operators.resample import THREE_HOURS_S
 from sunfleet.plans.daily import daily_energy, daily_performance_ratio
 from sunfleet.plans.performance import expected_from_simulator
-from sunfleet.plans.readings import fleet_readings
+from sunfleet.plans.readings import fleet_readings, parsed_once
 from sunfleet.plans.weather import site_weather
 from sunfleet.sources.tables import read_table
 
@@ -76,16 +76,17 @@ def comparable_days(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_plant_report(spark: SparkSession, root: str) -> DataFrame:
     """Energy, use, yield, performance, availability and energy missed in outages, per plant and month."""
-    energy = daily_energy(spark, root).groupBy("site_id", _month("day")).agg(
-        F.count(F.lit(1)).alias("n_days"), *[F.sum(c).alias(c) for c in ("energy_kwh", "energy_used_kwh", "net_export_kwh")]
-    )
-    steps = daylight_steps(spark, root).groupBy("site_id", _month("ts")).agg(
-        F.avg(F.col("available").cast("int")).alias("availability"),
-        F.sum(F.when(~F.col("available"), F.col("expected_w") * 3 / 1000)).alias("outage_kwh"),
-    )
-    performance = comparable_days(spark, root).groupBy("site_id", _month("day")).agg(
-        (F.sum("actual_kwh") / F.sum("expected_kwh")).alias("performance_ratio")
-    )
+    with parsed_once(spark, root):
+        energy = daily_energy(spark, root).groupBy("site_id", _month("day")).agg(
+            F.count(F.lit(1)).alias("n_days"), *[F.sum(c).alias(c) for c in ("energy_kwh", "energy_used_kwh", "net_export_kwh")]
+        )
+        steps = daylight_steps(spark, root).groupBy("site_id", _month("ts")).agg(
+            F.avg(F.col("available").cast("int")).alias("availability"),
+            F.sum(F.when(~F.col("available"), F.col("expected_w") * 3 / 1000)).alias("outage_kwh"),
+        )
+        performance = comparable_days(spark, root).groupBy("site_id", _month("day")).agg(
+            (F.sum("actual_kwh") / F.sum("expected_kwh")).alias("performance_ratio")
+        )
     rated = read_table(spark, root, "plant_sites").select("site_id", "rated_w")
     joined = energy.join(steps, ["site_id", "month"], "full").join(performance, ["site_id", "month"], "left")
     none = {"n_days": 0, "energy_kwh": 0.0, "energy_used_kwh": 0.0, "net_export_kwh": 0.0, "outage_kwh": 0.0}
@@ -103,7 +104,8 @@ def soiling_trend(spark: SparkSession, root: str, max_cloud: float = MAX_CLOUD)
     """
     sunny = site_weather(spark, root).where("ghi > 0").groupBy("site_id", F.to_date("ts").alias("day"))
     clear = sunny.agg(F.avg("cloud_pct").alias("cloud")).where(F.col("cloud") <= max_cloud)
-    days = comparable_days(spark, root).join(clear, ["site_id", "day"], "left_semi")
+    with parsed_once(spark, root):
+        days = comparable_days(spark, root).join(clear, ["site_id", "day"], "left_semi")
     number = F.datediff("day", F.lit("2000-01-01").cast("date"))
     return days.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n_days"), F.regr_slope("ratio", number).alias("slope_per_day")

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from sunfleet.plans import readings
+from sunfleet.plans import owners, readings
 
 # The JVM never optimises longer methods.
 LONGEST_METHOD = 8000
@@ -27,3 +27,9 @@ def test_parsers_compile_to_short_methods(spark, small):
             assert sizes and max(sizes) < LONGEST_METHOD
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_monthly_report_parses_sources_once(spark, small):
+    files = owners.monthly_plant_report(spark, small).inputFiles()
+    assert files and not any("daily_pages" in name or "reading_messages" in name for name in files)
+    assert spark.conf.get(readings.PARSED_SETTING, None) is None
