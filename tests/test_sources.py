@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sunfleet.functions.parsing import Remembered
 from sunfleet.schemas import DAILY_PAGES_SCHEMA, READING_MESSAGES_SCHEMA
 from sunfleet.sources.messages import message_rejects, valid_message_rows
-from sunfleet.sources.pages import page_manifest, page_reason, parsed_page_rows, table_rows
+from sunfleet.sources.pages import COMMON_ROW, page_manifest, page_reason, parsed_page_rows, table_cells, table_rows
 
 # A made-up monitoring page: another table first, a header row of <th> only,
 # the title row that is always skipped, one complete reading, one reading with
@@ -118,3 +119,20 @@ def test_message_validation(spark):
     assert (valid[0].power_w, valid[0].avg_power_w, valid[0].temp_c) == (9500.0, 9180.0, None)
     # A quoted exponent is text, not a decimal number; a JSON exponent is a number.
     assert (valid[1].power_w, valid[1].energy_kwh, valid[1].normalised) == (None, 1500.0, None)
+
+
+def test_common_and_odd_rows_read_alike():
+    # Made-up cells; an attribute on a cell keeps a row from being read at once.
+    cells = ["10/11/20", "1:05PM", "45.9kWh", "3kWh/kW", "<b>9,500</b>W", "9W", "0.6kW/kW", "&nbsp;27.5C", "-", "", " 4,200W "]
+    common = "".join(f"<td>{cell}</td>" for cell in cells)
+    odd = common.replace("<td>", '<td class="x">')
+    first, second = table_cells(f'<table id="tb"><tr>{common}</tr>\n<tr>{odd}</tr></table>')
+    assert COMMON_ROW.fullmatch(f"{common}</tr>\n") and list(first) == second == cells
+
+
+def test_many_texts_are_not_remembered_for_ever():
+    lengths = Remembered(len)
+    lengths.LIMIT = 10
+    for start in range(0, 100, 10):
+        assert lengths.of([str(n) for n in range(start, start + 10)]) == [len(str(n)) for n in range(start, start + 10)]
+    assert len(lengths) <= 20
