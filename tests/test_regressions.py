@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunfleet.functions.timecols import utc_offset_seconds
 from sunfleet.plans.statistics import _bin, pearson_matrix
+from sunfleet.schemas import TABLE_SCHEMAS
 from sunfleet.sources.messages import parse_messages
 from sunfleet.sources.pages import table_rows
 from sunfleet.streaming import jobs
@@ -130,3 +131,29 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     assert power == {0: 100.0, 5: 50.0, 10: 100.0, 15: 100.0, 20: 100.0}
     (board,) = jobs.BOARD.read(spark, f"{out}/board", jobs.BOARD_SCHEMA).collect()
     assert board.n_messages == 6
+
+
+def test_a_stream_closes_intervals_by_the_newest_reading_of_all_plants(spark, tmp_path):
+    # Made-up messages: the plant in London sent its last reading nine days before the one in Lagos.
+    day = 86_400_000
+    bodies = [(1, 1000, f'{{"Datetime": {100 * day + 60_000}, "Power(W)": 5}}'), (2, 1000, f'{{"Datetime": {109 * day}, "Power(W)": 7}}')]
+    tables = {
+        "plant_sites": [{"site_id": 1, "tz": "UTC"}, {"site_id": 2, "tz": "Africa/Lagos"}],
+        "simulator_output": [{"site_id": 1, "ts": dt.datetime(1970, 4, 11), "run_at": dt.datetime(1970, 4, 1), "ac_w": 10.0}],
+        "reading_messages": [
+            {"site_id": site, "batch_id": batch, "received_at": dt.datetime(1970, 6, 1), "body": body} for site, batch, body in bodies
+        ],
+    }
+    for name, rows in tables.items():
+        schema = TABLE_SCHEMAS[name]
+        full = [tuple(row.get(column) for column in schema.names) for row in rows]
+        spark.createDataFrame(full, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = jobs.stream_performance(spark, str(tmp_path)).collect()
+    assert [(r.site_id, r.ts, r.n_readings, r.actual_w) for r in got] == [(1, dt.datetime(1970, 4, 11), 1, 5.0)]
+
+
+def test_streams_keep_their_state_in_a_part_per_core(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with jobs.state_per_core(spark):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
