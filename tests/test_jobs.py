@@ -270,3 +270,9 @@ def test_stream_performance_emits_closed_buckets(spark, small):
     streamed = streams.stream_performance(spark, small).select(*cols)
     want = closed.select(*cols)
     assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
+
+
+def test_histograms_start_from_one_parse(spark, odd):
+    for job in (statistics.measure_histograms, statistics.pair_density):
+        files = job(spark, odd).inputFiles()
+        assert files and not any("daily_pages" in file or "reading_messages" in file for file in files)
