@@ -6,19 +6,15 @@ How many sets hold each of these is then known, and only the rarest are used to
 bring sets together, so a passage that many documents share joins none of them.
 
 Within each group of candidates a T-occurrence search finds the sets that share
-enough shingles: the short inverted lists are heap-merged, the long ones are set
-aside and probed by binary search for the few sets that may still reach the
-required overlap (DivideSkip).
+enough shingles: the short inverted lists are merged, the long ones are set aside
+for the sets that may still reach the required overlap (DivideSkip).
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from bisect import bisect_left, bisect_right
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -33,6 +29,10 @@ from sunfleet.sources.tables import read_table
 # Documents that one task compares at a time.
 BLOCK = 10_000
 
+# Smallest hashes that similar sets of few shingles are compared by.  Short texts often
+# end in the same phrase; with so many hashes there are rarer ones to tell them apart.
+LEAST_PREFIX = 64
+
 
 def least_overlap(size: int, percent: int) -> int:
     """Shingles that a set must share with any set similar to it."""
@@ -61,7 +61,7 @@ def shingle_hashes(text: str, words: int) -> np.ndarray:
 
 def _common_prefix(size: int) -> int:
     """Smallest hashes that two similar sets of at least this size share."""
-    return size * 15 // 100 + 1
+    return min(size, max(size * 15 // 100 + 1, LEAST_PREFIX))
 
 
 def shingle_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -94,14 +94,12 @@ def shingle_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def candidate_links(sets: DataFrame) -> DataFrame:
     """``(node, other)`` so that similar sets are connected, directly or through others.
 
-    ``sets (node, prefix, rare)`` are distinct.  Each prefix hash links its sets
-    to the smallest node that holds it: as many links as postings, not pairs.
+    ``sets (node, prefix, rare)`` are distinct.  Each prefix hash links the sets that
+    have it among their rarest to the smallest of them: as many links as postings, not pairs.
     """
     posting = sets.select("node", "rare", F.size("prefix").alias("length"), F.explode("prefix").alias("hash"))
     same = Window.partitionBy("hash")
-    shared = posting.select(
-        "*", F.count(F.lit(1)).over(same).alias("holders"), F.min("node").over(same).alias("other")
-    ).where("holders > 1")
+    shared = posting.select("*", F.count(F.lit(1)).over(same).alias("holders")).where("holders > 1")
     own = Window.partitionBy("node", "length", "rare")
     ranked = shared.select(
         "*",
@@ -109,84 +107,58 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         F.row_number().over(own.orderBy("holders", "hash")).alias("nth"),
     )
     # Hashes that no other set holds are the rarest and come first.
-    used = ranked.where("nth <= rare - (length - n_shared)")
-    return used.where("node <> other").select("node", "other").distinct()
+    used = ranked.where("nth <= rare - (length - n_shared)").select("hash", "node")
+    linked = used.select("node", F.min("node").over(same).alias("other"))
+    return linked.where("node <> other").distinct()
 
 
 class OverlapIndex:
-    """Inverted lists of shingle sets, searched for sets that share enough.
-
-    Sets are added by rising size, so the sets whose size allows the similarity
-    are one stretch of every list.
-    """
+    """Inverted lists of shingle sets, searched for sets that share enough."""
 
-    # Weight of probing against merging when lists are divided.
-    MU = 0.001
+    # Entries of a list that are counted in the time of one binary search.
+    PROBE = 100
 
     def __init__(self):
-        self.lists: dict[int, list[int]] = {}
+        self.lists: dict[int, array] = {}
         self.numbers: list[int] = []
-        self.sizes: list[int] = []
+        self.sizes = array("q")
 
     def add(self, number: int, hashes: list[int]) -> None:
-        """Insert a set that is not smaller than those before it."""
         place = len(self.numbers)
         self.numbers.append(number)
         self.sizes.append(len(hashes))
         for value in hashes:
-            self.lists.setdefault(value, []).append(place)
+            found = self.lists.get(value)
+            if found is None:
+                self.lists[value] = array("i", (place,))
+            else:
+                found.append(place)
 
-    def search(self, hashes: list[int], percent: int) -> list[int]:
-        """Sets whose Jaccard similarity with ``hashes`` is at least ``percent``.
+    def _occurrences(self, lists: list[array]) -> np.ndarray:
+        """In how many of the lists each set is."""
+        return np.bincount(np.frombuffer(b"".join(lists), np.int32), minlength=len(self.numbers))
 
-        Sets of about the same size are searched together: both sizes tell how
-        much a pair must share, and the more that is, the less must be merged.
-        """
+    def search(self, hashes: list[int], percent: int) -> list[int]:
+        """Sets whose Jaccard similarity with ``hashes`` is at least ``percent``."""
         lists = [found for value in hashes if (found := self.lists.get(value))]
-        size, largest = least_overlap(len(hashes), percent), 100 * len(hashes) // percent
-        similar = []
-        while lists and size <= largest:
-            needed = -(-percent * (len(hashes) + size) // (100 + percent))
-            if len(lists) < needed:
-                break
-            above = size + size // 20 + 1
-            low, high = bisect_left(self.sizes, size), bisect_left(self.sizes, min(above, largest + 1))
-            if low < high:
-                similar += self._search_between(lists, low, high, needed, len(hashes), percent)
-            size = above
-        return similar
-
-    def _search_between(
-        self, lists: list[list[int]], low: int, high: int, needed: int, size: int, percent: int
-    ) -> Iterator[int]:
-        """Similar sets at the places ``low`` to ``high``, which share at least ``needed``."""
-        parts = []
-        for found in lists:
-            start, end = bisect_left(found, low), bisect_left(found, high)
-            if start < end:
-                parts.append((end - start, start, found))
-        if len(parts) < needed:
-            return
-        parts.sort(key=itemgetter(0))
-        aside = min(needed - 1, int(needed / (self.MU * math.log2(parts[-1][0] + 1) + 1)))
-        divide = len(parts) - aside
-        short = [found[start : start + count] for count, start, found in parts[:divide]]
-        long = [found for _, _, found in parts[divide:]]
-        for place, group in groupby(heapq.merge(*short)):
-            shared = len(list(group))
-            least = -(-percent * (size + self.sizes[place]) // (100 + percent))
-            # Lists that may still lack the set.
-            spare = shared + aside - least
-            if spare < 0:
-                continue
-            for probed in long:
-                at = bisect_left(probed, place)
-                if at == len(probed) or probed[at] != place:
-                    spare -= 1
-                    if spare < 0:
-                        break
-            else:
-                yield self.numbers[place]
+        least = least_overlap(len(hashes), percent)
+        if len(lists) < least:
+            return []
+        lists.sort(key=len)
+        # A set that is in none of the short lists shares too little.
+        short, long = lists[: len(lists) - least + 1], lists[len(lists) - least + 1 :]
+        sizes = np.frombuffer(self.sizes, np.int64)
+        needed = np.maximum(least, -(-percent * (len(hashes) + sizes) // (100 + percent)))
+        shared = self._occurrences(short)
+        places = np.flatnonzero(shared + len(long) >= needed)
+        if len(places) * len(long) * self.PROBE > sum(map(len, long)):
+            shared += self._occurrences(long)
+        else:
+            for place in places.tolist():
+                shared[place] += sum(
+                    (at := bisect_left(found, place)) < len(found) and found[at] == place for found in long
+                )
+        return [self.numbers[place] for place in np.flatnonzero(shared >= needed).tolist()]
 
 
 def link_sets(

@@ -90,6 +90,15 @@ def test_similar_texts_equal_brute_force(spark, words, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(texts, words, percent)
 
 
+def test_short_texts_with_a_common_ending_are_not_compared(spark):
+    ending = " ".join(f"end{i}" for i in range(12))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(12)) + " " + ending) for i in range(60)]
+    rows += [(100, " ".join(f"pair{j}" for j in range(40))), (101, " ".join(f"pair{j}" for j in range(42)))]
+    table = jaccard_join.shingle_table(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    links = jaccard_join.candidate_links(table.withColumnRenamed("doc_id", "node"))
+    assert [tuple(row) for row in links.collect()] == [(101, 100)]
+
+
 def test_search_finds_sets_with_enough_overlap():
     rng = random.Random(4)
     sets = sorted((rng.sample(range(60), rng.randint(1, 40)) for _ in range(200)), key=len)
