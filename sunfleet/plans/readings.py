@@ -95,8 +95,11 @@ def page_readings(spark: SparkSession, root: str) -> DataFrame:
     return fill_readings(page_readings_unfilled(spark, root))
 
 
-def page_faults(tabled: DataFrame) -> DataFrame:
-    """Pages and table rows of :func:`table_rows` that yield no readings, with the reason."""
+def page_faults(tabled: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """Pages and table rows of :func:`table_rows` that yield no readings, with the reason.
+
+    ``typed`` are the typed rows of the pages with status 200, from callers that have stored them.
+    """
     page_level = tabled.select(
         "page_id",
         "site_id",
@@ -104,11 +107,10 @@ def page_faults(tabled: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("row_no"),
         page_reason(F.col("http_status"), F.col("has_table"), F.col("rows")).alias("reason"),
     ).where(F.col("reason").isNotNull())
-    ok = tabled.where(F.col("http_status") == 200).drop("http_status")
-    bad_rows = (
-        typed_cells(explode_rows(ok))
-        .where(F.col("ts").isNull())
-        .select("page_id", "site_id", "day", "row_no", F.lit("bad_time").alias("reason"))
+    if typed is None:
+        typed = typed_cells(explode_rows(tabled.where(F.col("http_status") == 200).drop("http_status")))
+    bad_rows = typed.where(F.col("ts").isNull()).select(
+        "page_id", "site_id", "day", "row_no", F.lit("bad_time").alias("reason")
     )
     return page_level.unionByName(bad_rows)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sunfleet.operators.dims import plant_clocks
 from sunfleet.plans import ingest, loads, performance, readings, weather
 from sunfleet.sources import records
+from sunfleet.sources.pages import typed_cells
 from sunfleet.sources.stores import KeyedTable
 
 SCHEMA = "site_id long, day date, ts timestamp_ntz, run int, value double"
@@ -141,6 +142,22 @@ def test_each_source_is_read_once(spark, odd, tmp_path):
     assert spark.read.parquet(f"{store}/rejected-messages").count() == rejected[1]
 
 
+def test_a_load_types_the_cells_once(spark, odd, tmp_path, monkeypatch):
+    calls = []
+
+    def counted(rows):
+        calls.append(rows)
+        return typed_cells(rows)
+
+    for module in (loads, readings):
+        monkeypatch.setattr(module, "typed_cells", counted)
+    loads.load_readings(spark, odd, str(tmp_path))
+    assert len(calls) == 1
+    # Every rejected page and row is still told, as often as it landed.
+    rejected = Counter(map(tuple, spark.read.parquet(f"{tmp_path}/rejected-pages").collect()))
+    assert rejected == Counter(map(tuple, readings.page_rejects(spark, odd).collect())) and rejected
+
+
 @pytest.mark.parametrize(
     ("load", "job"),
     [
