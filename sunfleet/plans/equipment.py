equipment_performance: parse and merge the readings once

Symptom: The query shuffled and parsed the readings separately for each day's energy and for telling which days are complete.
Evidence: Two stages each read the same 199 MB of shuffled pages and messages and parsed them, 38 and 34 s of task time.
Fix: Both steps now read one stored copy of the merged readings, as the monthly plant report does.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1449 -> 749 s, shuffle 3.82 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.04 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 277 -> 203 MB; at 6 GB of input CPU 6216 -> 3416 s, shuffle 25.54 -> 23.23 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 6.31 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 382 -> 382 MB; with hot keys, at 1 GB of input CPU 1262 -> 847 s, shuffle 3.82 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.05 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 277 -> 203 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunfleet.functions.timecols import DAY_S, HOUR_S, MICROS_PER_SECOND, ntz_from_micros
 from sunfleet.operators.quantiles import exact_quantiles
 from sunfleet.plans.owners import comparable_days
+from sunfleet.plans.readings import parsed_once
 from sunfleet.plans.weather import limited_power, plant_arrays, site_weather, unlimited_power, weather_at_plants
 from sunfleet.sources.stores import staged
 from sunfleet.sources.tables import read_table
@@ -18,9 +19,10 @@ LOWEST_SUN = 0.1
 
 def equipment_performance(spark: SparkSession, root: str) -> DataFrame:
     """Module and inverter sets by how their plants do against expectation, the worst first."""
-    plants = comparable_days(spark, root).groupBy("site_id").agg(
-        (F.sum("actual_kwh") / F.sum("expected_kwh")).alias("plant_ratio")
-    )
+    # The readings give both each day's energy and whether the day is complete.
+    with parsed_once(spark, root):
+        days = comparable_days(spark, root)
+    plants = days.groupBy("site_id").agg((F.sum("actual_kwh") / F.sum("expected_kwh")).alias("plant_ratio"))
     sites = read_table(spark, root, "plant_sites").select("site_id", "equipment_id")
     return rank_equipment(plants.join(sites, "site_id"), read_table(spark, root, "equipment_specs"))
 

@@ -8,7 +8,7 @@ import json
 import re
 from pathlib import Path
 
-from sunfleet.plans import owners, readings
+from sunfleet.plans import equipment, owners, readings
 from sunfleet.streaming import jobs as streams
 
 # The JVM never optimises longer methods.
@@ -38,6 +38,14 @@ def test_monthly_report_parses_sources_once(spark, small):
     assert spark.conf.get(readings.PARSED_SETTING, None) is None
 
 
+def test_equipment_ranking_merges_readings_once(spark, small, monkeypatch):
+    calls, merge = [], readings.merge_feeds
+    monkeypatch.setattr(readings, "merge_feeds", lambda *feeds: calls.append(feeds) or merge(*feeds))
+    assert equipment.equipment_performance(spark, small).columns[0] == "equipment_id"
+    assert len(calls) == 1
+    assert spark.conf.get(readings.PARSED_SETTING, None) is None
+
+
 def test_stream_stores_few_files(spark, tmp_path):
     days = range(1, 4)
     # Made-up readings, landed in a file each.
