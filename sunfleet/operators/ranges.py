plant_availability: take all it asks of the readings from one parse

Symptom: The query parsed all pages and messages twice, to find the fleet's newest reading and to see which steps have readings.
Evidence: Two stages each parsed the same 199 MB of pages and messages, 24 and 28 s of task time; the rest of the query took little.
Fix: The first and last reading of each plant in every three hours answer both questions, so only these are stored and used; Spark finds them before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1147 -> 660 s, shuffle 2.31 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 169 -> 291 MB; at 6 GB of input CPU 5764 -> 3087 s, shuffle 14.12 -> 12.07 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 5.01 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 382 -> 134 MB; with hot keys, at 1 GB of input CPU 1168 -> 834 s, shuffle 2.32 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 169 -> 291 MB.

@@ -25,3 +25,14 @@ def readings_within(steps: DataFrame, readings: DataFrame, before_s: int, after_
     located = located.withColumn("_cell", F.floor(F.col("_at") / cell))
     inside = F.col("_at").between(F.col("_low"), F.col("_high"))
     return spans.join(located, ["site_id", "_cell"]).where(inside).drop("_cell", "_low", "_high", "_at")
+
+
+def first_and_last(readings: DataFrame, length_s: int) -> DataFrame:
+    """The first and last reading ``(site_id, ts)`` of each plant in every cell of ``length_s``.
+
+    They tell whether a stretch of that length has any reading: it covers the end of
+    one cell and the start of the next, or one whole cell.
+    """
+    cell = F.floor(ntz_micros(F.col("ts")) / (length_s * MICROS_PER_SECOND))
+    ends = readings.groupBy("site_id", cell.alias("_cell")).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    return ends.select("site_id", F.explode(F.array("_first", "_last")).alias("ts"))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from sunfleet.functions.timecols import wall_to_instant
 from sunfleet.operators.dedupe import best_per_key
 from sunfleet.operators.dims import with_plant_offset
-from sunfleet.operators.ranges import readings_within
+from sunfleet.operators.ranges import first_and_last, readings_within
 from sunfleet.operators.resample import THREE_HOURS_S
 from sunfleet.plans.daily import daily_energy, daily_performance_ratio
 from sunfleet.plans.performance import expected_from_simulator
 from sunfleet.plans.readings import fleet_readings, parsed_once
 from sunfleet.plans.weather import site_weather
+from sunfleet.sources.stores import staged
 from sunfleet.sources.tables import read_table
 
 # Cloud cover in percent up to which the sky counts as clear.
@@ -28,9 +29,8 @@ def _month(time: str) -> Column:
     return F.date_format(time, "yyyy-MM").alias("month")
 
 
-def _with_availability(spark: SparkSession, root: str, steps: DataFrame) -> DataFrame:
-    """Add whether the plant sent a reading in each step."""
-    readings = fleet_readings(spark, root).select("site_id", "ts")
+def _with_availability(steps: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add whether the plant sent one of ``readings (site_id, ts)`` in each step."""
     seen = readings_within(steps.select("site_id", "ts"), readings, 0, THREE_HOURS_S, closed=False)
     seen = seen.select("site_id", "ts", F.lit(True).alias("available")).distinct()
     return steps.join(seen, ["site_id", "ts"], "left").withColumn("available", F.coalesce("available", F.lit(False)))
@@ -42,12 +42,14 @@ def daylight_steps(spark: SparkSession, root: str) -> DataFrame:
     A step is over when the fleet's newest reading was taken after its end.
     """
     sites = read_table(spark, root, "plant_sites")
-    last = fleet_readings(spark, root).groupBy("site_id").agg(F.max("ts").alias("ts"))
+    # Few rows, from which both the newest reading and the steps with readings are told.
+    readings = staged(first_and_last(fleet_readings(spark, root), THREE_HOURS_S), "reading-times")
+    last = readings.groupBy("site_id").agg(F.max("ts").alias("ts"))
     fleet_last = with_plant_offset(last, sites).select(F.max(wall_to_instant(F.col("ts"), F.col("offset_s")))).scalar()
     steps = expected_from_simulator(spark, root).where("expected_w > 0").select("site_id", "ts", "expected_w")
     end = wall_to_instant(F.col("ts"), F.col("offset_s") - THREE_HOURS_S)
     over = with_plant_offset(steps, sites).where(end <= fleet_last).drop("offset_s")
-    return _with_availability(spark, root, over)
+    return _with_availability(over, readings)
 
 
 def plant_availability(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +64,8 @@ def plant_availability(spark: SparkSession, root: str) -> DataFrame:
 def complete_days(spark: SparkSession, root: str) -> DataFrame:
     """``(site_id, day)`` with a simulated value for every step, and readings in each with power."""
     simulated = best_per_key(read_table(spark, root, "simulator_output"), ["site_id", "ts"], ["run_at"], ["ac_w"])
-    steps = _with_availability(spark, root, simulated.select("site_id", "ts", "ac_w"))
+    readings = fleet_readings(spark, root).select("site_id", "ts")
+    steps = _with_availability(simulated.select("site_id", "ts", "ac_w"), readings)
     known = F.col("ac_w").isNotNull() & ~F.isnan("ac_w")
     whole = F.bool_and(known & ((F.col("ac_w") <= 0) | F.col("available")))
     return steps.groupBy("site_id", F.to_date("ts").alias("day")).agg(whole.alias("whole")).where("whole").drop("whole")

@@ -38,6 +38,14 @@ def test_monthly_report_parses_sources_once(spark, small):
     assert spark.conf.get(readings.PARSED_SETTING, None) is None
 
 
+def test_availability_parses_sources_once(spark, small, monkeypatch):
+    calls, merge = [], readings.merge_feeds
+    monkeypatch.setattr(readings, "merge_feeds", lambda *feeds: calls.append(feeds) or merge(*feeds))
+    files = owners.plant_availability(spark, small).inputFiles()
+    assert files and not any("daily_pages" in name or "reading_messages" in name for name in files)
+    assert len(calls) == 1
+
+
 def test_equipment_ranking_merges_readings_once(spark, small, monkeypatch):
     calls, merge = [], readings.merge_feeds
     monkeypatch.setattr(readings, "merge_feeds", lambda *feeds: calls.append(feeds) or merge(*feeds))

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 
+from sunfleet.operators.ranges import first_and_last, readings_within
 from sunfleet.plans import owners, profiles
 from sunfleet.schemas import TABLE_SCHEMAS
 
@@ -70,6 +72,20 @@ def test_availability_counts_steps_that_are_over(spark, fleet):
     }
 
 
+def test_first_and_last_readings_tell_which_steps_have_any(spark):
+    rng, epoch, width = random.Random(5), dt.datetime(1970, 1, 1), dt.timedelta(hours=3)
+    # Made-up times on both sides of 1970, some repeated and some of no known plant.
+    at = [(rng.choice([1, 2, None]), epoch + dt.timedelta(minutes=20 * rng.randrange(-400, 400))) for _ in range(250)]
+    at += [*at[:20], (1, epoch + 150 * width), (2, epoch + 152 * width - dt.timedelta(microseconds=1))]
+    steps = [(s, epoch + dt.timedelta(minutes=m)) for s in (1, 2) for m in range(-9000, 30000, 50)]
+    schema = "site_id long, ts timestamp_ntz"
+    ends = first_and_last(spark.createDataFrame(at, schema), 3 * 3600)
+    found = readings_within(spark.createDataFrame(steps, schema), ends, 0, 3 * 3600, closed=False)
+    want = {(s, ts) for s, ts in steps if any(site == s and ts <= t < ts + width for site, t in at)}
+    assert {(r.site_id, r.ts) for r in found.collect()} == want and 0 < len(want) < len(steps)
+    assert first_and_last(spark.createDataFrame([], schema), 3 * 3600).isEmpty()
+
+
 def test_monthly_report(spark, fleet):
     got = found(owners.monthly_plant_report(spark, fleet), "site_id", "month")
     march, april, silent = got[1, "2025-03"], got[1, "2025-04"], got[2, "2025-04"]
