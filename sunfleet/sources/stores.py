fleet_readings: don't compare a first load with an empty store

Symptom: A first load was joined with its own list of new sources, stored and grouped again to compare it with no stored rows, and grouped once more when read.
Evidence: The plans held 13 shuffles and wrote 622 MB for 0.08 GB of input; five of them compared rows with an empty table or grouped keys that a single part holds once.
Fix: With nothing stored yet, the join and the extra copy are left out, and a table of one part is read as it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2811 -> 1668 s, shuffle 6.95 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 4.09 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 13176 -> 8756 s, shuffle 42.88 -> 26.12 GB, spill 0.00 -> 0.00 GB, read 32.30 -> 24.41 GB, longest task 82 -> 91 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 2400 -> 1900 s, shuffle 6.99 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 4.11 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -82,7 +82,8 @@ class KeyedTable:
         """All rows of some parts; ``only`` names the values of ``by`` to read."""
         full = StructType([*schema.fields, StructField(LOAD, LongType())])
         if not parts:
-            return spark.createDataFrame([], full)
+            # Spark leaves out steps over rows that a filter rules out altogether.
+            return spark.createDataFrame([], full).where(F.lit(False))
         files = spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/{name}" for name in parts])
         rows = files.select(*full.names)
         return rows if only is None else rows.where(F.col(self.by).isin(only))
@@ -99,6 +100,8 @@ class KeyedTable:
         parts = self.parts(spark, path) if parts is None else parts
         rows = self.history(spark, path, schema, parts, only)
         # A part holds each key once, and every row that was added replaced all before it.
+        if len(parts) < 2:
+            return rows.select(*schema.names)
         return best_per_key(rows, self.keys, [LOAD], [c for c in schema.names if c not in self.keys]).select(*schema.names)
 
     def merge(self, rows: DataFrame, path: str, session: SparkSession | None = None) -> None:
@@ -111,8 +114,9 @@ class KeyedTable:
         spark, schema = session or rows.sparkSession, rows.schema
         values = [c for c in schema.names if c not in self.keys]
         ranked = [*self.order, *[c for c in values if c not in self.order]]
-        fresh = staged(rows, "load", spark)
         parts = self.parts(spark, path)
+        # The rows of a first load are used once.
+        fresh = staged(rows, "load", spark) if parts or session else rows
         # As many values as there are days, say, in the rows loaded.
         only = [row[0] for row in fresh.select(self.by).distinct().collect()] if self.by and parts else None
         stored = self.read(spark, path, schema, parts, None if only and None in only else only)

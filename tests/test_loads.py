@@ -52,6 +52,33 @@ def test_merge_adds_only_rows_that_win(spark, tmp_path):
     assert files(path).keys() == after.keys()
 
 
+def test_first_load_is_grouped_once(spark, tmp_path):
+    table, path = KeyedTable(("site_id", "ts"), ("run",)), str(tmp_path / "table")
+    # Rows with equal keys in one load, and rows without a plant.
+    rows = [at(1, 0, 1, 1.0), at(1, 0, 2, 2.0), at(1, 0, 2, 2.0), at(None, 0, 1, 3.0), at(None, 0, 3, None)]
+    assert merged(table, spark, rows, path) == sorted([(1, 0, 2, 2.0), (None, 0, 3, None)], key=str)
+
+    def shuffles():
+        df = table.read(spark, path, spark.createDataFrame([], SCHEMA).schema)
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    assert shuffles() == 0
+    merged(table, spark, [at(1, 0, 3, 4.0)], path)
+    assert shuffles() > 0
+
+
+def test_first_load_leaves_out_sources_without_a_key(spark, tmp_path):
+    when = [DAY + dt.timedelta(hours=h) for h in range(4)]
+    landed = spark.createDataFrame([(1, when[0], "a"), (None, when[1], "b"), (2, None, "c"), (1, when[0], "a")], "id long, at timestamp, text string")
+    ledger = str(tmp_path / "read")
+    unread, new = loads._unread(landed, ["id"], "at", ledger)
+    assert "Join" not in unread._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.text for r in unread.collect()] == ["a", "a"]
+    new.write.parquet(ledger)
+    more = landed.union(spark.createDataFrame([(3, when[3], "d")], landed.schema))
+    assert [r.text for r in loads._unread(more, ["id"], "at", ledger)[0].collect()] == ["d"]
+
+
 def test_merge_without_order_takes_the_later_load(spark, tmp_path):
     table, path = KeyedTable(("site_id", "ts")), str(tmp_path / "table")
     for value in (1.0, 2.0, 1.0):
